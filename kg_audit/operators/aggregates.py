@@ -69,9 +69,11 @@ def collect_values(
     k = _keys(keys)
     rows = F.array_sort(F.collect_list(F.struct(F.col(order), *[F.col(c) for c in cols])))
     gathered = df.groupBy(*k).agg(rows.alias("__rows"))
-    return gathered.select(
-        *k, *[F.transform(F.col("__rows"), lambda s, c=c: s[c]).alias(c) for c in cols]
-    )
+    return gathered.select(*k, *[F.transform(F.col("__rows"), _field(c)).alias(c) for c in cols])
+
+
+def _field(name: str):
+    return lambda s: s[name]
 
 
 def nest_records(

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from kg_audit.functions.arrays import empty_if_null
 from kg_audit.operators import metrics
 from kg_audit.operators.graph import instances_of, item_terms, property_values
+from kg_audit.session import fresh_path
 from kg_audit.sources.feeds import clean_feed
+from kg_audit.sources.snapshot import snapshot
 from kg_audit.tables import TAXON_CLASS, TAXON_COMMON_NAME, Graph, read_table
 
 # Flag columns and display names of the taxon fields, in alphabetical order of the names.
@@ -233,7 +235,7 @@ def pivot_collection(collection: DataFrame, types: tuple[str, ...] = ("label", "
 # -- jobs reading the tables from a directory -------------------------------------------------
 
 
-def taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def taxon_profile_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxon_profile(
         read_table(spark, tables_dir, "tcn_feed"),
         read_table(spark, tables_dir, "alias_feed"),
@@ -241,16 +243,21 @@ def taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The taxon profile, saved as a compressed snapshot and read back."""
+    return snapshot(spark, taxon_profile_frame(spark, tables_dir), fresh_path(spark, "taxon-profile"))
+
+
 def taxon_present_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return present_combinations(taxon_profile_job(spark, tables_dir))
+    return present_combinations(taxon_profile_frame(spark, tables_dir))
 
 
 def taxon_missing_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return missing_combinations(taxon_profile_job(spark, tables_dir))
+    return missing_combinations(taxon_profile_frame(spark, tables_dir))
 
 
 def taxon_field_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return field_completeness(taxon_profile_job(spark, tables_dir))
+    return field_completeness(taxon_profile_frame(spark, tables_dir))
 
 
 def taxon_cohort_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +269,7 @@ def taxon_cohort_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def taxon_population_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return population_coverage(taxon_profile_job(spark, tables_dir), read_table(spark, tables_dir, "statements"))
+    return population_coverage(taxon_profile_frame(spark, tables_dir), read_table(spark, tables_dir, "statements"))
 
 
 def whole_class_taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
