@@ -63,14 +63,49 @@ def compact_number(n: Column) -> Column:
         text = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
         return F.concat(text, F.lit(letter))
 
+    # Each unit covers counts below the next unit whose rounded value stays below 1000;
+    # a count that rounds up to 1000 falls through to the next unit.
     expr = F.when(n < 1000, n.cast("string"))
-    for i, (unit, letter) in enumerate(_UNITS):
-        last = i == len(_UNITS) - 1
-        fits = F.lit(True) if last else hundredths(unit) < F.lit(100_000)
-        expr = expr.when((n >= unit) & fits, render(unit, letter))
-    return expr
+    for i, (unit, letter) in enumerate(_UNITS[:-1]):
+        next_unit = _UNITS[i + 1][0]
+        expr = expr.when((n < next_unit) & (hundredths(unit) < F.lit(100_000)), render(unit, letter))
+    unit, letter = _UNITS[-1]
+    return expr.otherwise(render(unit, letter))
 
 
 def group_digits(n: Column) -> Column:
     """Decimal digits with a comma between every group of three from the right."""
     return F.format_number(n.cast("long"), 0)
+
+
+def percent_text_sql(n: str, total: str, digits: int) -> str:
+    """Reference SQL (DuckDB dialect) of ``percent_text`` for two integer expressions."""
+    scaled = f"((200 * {10**digits} * ({n})::BIGINT + ({total})::BIGINT) // (2 * ({total})::BIGINT))"
+    if digits == 0:
+        text = f"({scaled})::VARCHAR"
+    else:
+        text = f"(({scaled}) // {10**digits})::VARCHAR || '.' || lpad((({scaled}) % {10**digits})::VARCHAR, {digits}, '0')"
+    return f"(CASE WHEN ({total}) > 0 THEN {text} || '%' END)"
+
+
+def share_sql(n: str, total: str) -> str:
+    """Reference SQL of ``share``: a double ratio, null for a zero total."""
+    return f"(CASE WHEN ({total}) <> 0 THEN ({n})::DOUBLE / ({total})::DOUBLE END)"
+
+
+def compact_number_sql(n: str) -> str:
+    """Reference SQL (DuckDB dialect) of ``compact_number`` for an integer expression."""
+
+    def hundredths(unit: int) -> str:
+        return f"((200 * ({n})::BIGINT + {unit}) // {2 * unit})"
+
+    def render(unit: int, letter: str) -> str:
+        h = hundredths(unit)
+        text = f"(({h}) // 100)::VARCHAR || '.' || lpad((({h}) % 100)::VARCHAR, 2, '0')"
+        return f"regexp_replace(regexp_replace({text}, '0+$', ''), '[.]$', '') || '{letter}'"
+
+    parts = [f"WHEN ({n}) < 1000 THEN ({n})::VARCHAR"]
+    for i, (unit, letter) in enumerate(_UNITS[:-1]):
+        parts.append(f"WHEN ({n}) < {_UNITS[i + 1][0]} AND {hundredths(unit)} < 100000 THEN {render(unit, letter)}")
+    unit, letter = _UNITS[-1]
+    return "(CASE " + " ".join(parts) + f" ELSE {render(unit, letter)} END)"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kg_audit.functions.arrays import count_non_null, empty_if_null, has_any
+from kg_audit.functions.numbers import percent_text_sql, share_sql
 from kg_audit.operators import metrics
 from kg_audit.operators.graph import (
     attach_labels,
@@ -238,3 +239,124 @@ def unnest_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_non_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_present(commons_profile_frame(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB dialect) over the tables as views --------------------------------
+
+COMMONS_CTES_SQL = f"""
+members AS (
+  SELECT DISTINCT subject AS entity FROM statements WHERE property = 'P31' AND value = '{COMMONS_CLASS}' AND is_best
+),
+en AS (
+  SELECT term_full_entity_id AS entity, term_type, term_text AS text FROM terms
+  WHERE term_entity_type = 'item' AND term_language = 'en' AND term_text IS NOT NULL AND term_text <> ''
+),
+labels AS (SELECT entity, min(text) AS label FROM en WHERE term_type = 'label' GROUP BY entity),
+texts AS (
+  SELECT entity, min(text) FILTER (WHERE term_type = 'label') AS label,
+    min(text) FILTER (WHERE term_type = 'description') AS description,
+    list_sort(array_agg(DISTINCT text) FILTER (WHERE term_type = 'alias')) AS aliases
+  FROM en GROUP BY entity
+),
+grp AS (
+  SELECT DISTINCT s.subject AS entity, q.value AS item FROM statements s JOIN qualifiers q USING (statement_id)
+  WHERE s.property = 'P31' AND q.property = 'P642' AND q.value IS NOT NULL
+    AND s.subject IN (SELECT entity FROM members)
+),
+tgt AS (
+  SELECT DISTINCT subject AS entity, value AS item FROM statements
+  WHERE property = 'P1889' AND is_best AND value IS NOT NULL AND subject IN (SELECT entity FROM members)
+),
+grp_rec AS (
+  SELECT grp.entity, list_sort(array_agg(struct_pack(item := grp.item, label := coalesce(labels.label, grp.item)))) AS groups
+  FROM grp LEFT JOIN labels ON labels.entity = grp.item GROUP BY grp.entity
+),
+tgt_rec AS (
+  SELECT tgt.entity, list_sort(array_agg(struct_pack(item := tgt.item, label := coalesce(labels.label, tgt.item)))) AS different_from
+  FROM tgt LEFT JOIN labels ON labels.entity = tgt.item GROUP BY tgt.entity
+),
+profile AS (
+  SELECT members.entity AS item, texts.label, texts.description,
+    coalesce(texts.aliases, []::VARCHAR[]) AS aliases,
+    coalesce(grp_rec.groups, []::STRUCT(item VARCHAR, label VARCHAR)[]) AS groups,
+    coalesce(tgt_rec.different_from, []::STRUCT(item VARCHAR, label VARCHAR)[]) AS different_from
+  FROM members LEFT JOIN texts USING (entity) LEFT JOIN grp_rec USING (entity) LEFT JOIN tgt_rec USING (entity)
+),
+flags AS (
+  SELECT item, label IS NOT NULL AS has_label, description IS NOT NULL AS has_description,
+    coalesce(list_count(aliases) > 0, false) AS has_aliases,
+    coalesce(len(list_filter(groups, lambda r: r.item IS NOT NULL)) > 0, false) AS has_group,
+    coalesce(len(list_filter(different_from, lambda r: r.item IS NOT NULL)) > 0, false) AS has_different_from
+  FROM profile
+),
+sig AS (
+  SELECT item, concat_ws(', ',
+      CASE WHEN has_label THEN 'label' END, CASE WHEN has_description THEN 'description' END,
+      CASE WHEN has_aliases THEN 'alias(es)' END, CASE WHEN has_group THEN 'at least one "of" qualifier' END,
+      CASE WHEN has_different_from THEN 'at least one "different from" statement' END) AS has,
+    has_label::INT + has_description::INT + has_aliases::INT + has_group::INT + has_different_from::INT AS n_has
+  FROM flags
+)"""
+
+COMMONS_PROFILE_SQL = f"WITH {COMMONS_CTES_SQL} SELECT * FROM profile"
+PROFILE_SNAPSHOT_SQL = COMMONS_PROFILE_SQL
+COMMONS_PRESENCE_FLAGS_SQL = f"WITH {COMMONS_CTES_SQL} SELECT * FROM flags"
+FIELD_SIGNATURE_SQL = f"WITH {COMMONS_CTES_SQL} SELECT item, n_has::INT AS n_has, has FROM sig WHERE n_has > 0"
+
+COMMONS_FIELD_RATES_SQL = f"""WITH {COMMONS_CTES_SQL},
+agg AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE has_label) AS p1, count(*) FILTER (WHERE has_description) AS p2,
+    count(*) FILTER (WHERE has_aliases) AS p3, count(*) FILTER (WHERE has_group) AS p4,
+    count(*) FILTER (WHERE has_different_from) AS p5
+  FROM flags
+),
+long AS (
+  SELECT 1 AS position, 'label' AS field, 'Indexed for search as text' AS section, p1 AS n, total FROM agg
+  UNION ALL SELECT 2, 'description', 'Indexed for search as text', p2, total FROM agg
+  UNION ALL SELECT 3, 'alias(es)', 'Indexed for search as text', p3, total FROM agg
+  UNION ALL SELECT 4, 'at least one "of" qualifier', 'Indexed for search as statement_keywords', p4, total FROM agg
+  UNION ALL SELECT 5, 'at least one "different from" statement', 'Indexed for search as statement_keywords', p5, total FROM agg
+)
+SELECT position::INT AS position, field, section, n, total, {share_sql('n', 'total')} AS share,
+  {percent_text_sql('n', 'total', 1)} AS prop
+FROM long"""
+
+COMMONS_COMBINATIONS_BY_DEPTH_SQL = f"""WITH {COMMONS_CTES_SQL},
+counts AS (SELECT n_has, has, count(*) AS n FROM sig WHERE n_has > 0 GROUP BY n_has, has),
+totals AS (SELECT *, (sum(n) OVER ())::BIGINT AS total FROM counts)
+SELECT (row_number() OVER (ORDER BY n_has DESC, n DESC, has))::INT AS position, n_has::INT AS n_has, has, n, total,
+  {share_sql('n', 'total')} AS share, {percent_text_sql('n', 'total', 2)} AS prop
+FROM totals"""
+
+UNPIVOT_FLAGS_SQL = f"""WITH {COMMONS_CTES_SQL}
+SELECT item, 'label' AS has, has_label AS val FROM flags
+UNION ALL SELECT item, 'description', has_description FROM flags
+UNION ALL SELECT item, 'alias(es)', has_aliases FROM flags
+UNION ALL SELECT item, 'at least one "of" qualifier', has_group FROM flags
+UNION ALL SELECT item, 'at least one "different from" statement', has_different_from FROM flags"""
+
+UNNEST_RECORDS_SQL = f"""WITH {COMMONS_CTES_SQL},
+expanded AS (SELECT item, unnest(CASE WHEN len(groups) = 0 THEN [NULL] ELSE groups END) AS g FROM profile)
+SELECT item, g.item AS group_item, g.label AS group_label FROM expanded"""
+
+COUNT_NON_NULL_SQL = f"""WITH {COMMONS_CTES_SQL}
+SELECT item, coalesce(list_count(aliases), 0)::INT AS n_aliases,
+  coalesce(len(list_filter(groups, lambda r: r.item IS NOT NULL)), 0)::INT AS n_groups,
+  coalesce(len(list_filter(different_from, lambda r: r.item IS NOT NULL)), 0)::INT AS n_different_from
+FROM profile"""
+
+COMMONS_FACTS_SQL = f"""WITH {COMMONS_CTES_SQL},
+descs AS (SELECT DISTINCT entity, text AS item_desc FROM en WHERE term_type = 'description'),
+al AS (SELECT entity, string_agg(DISTINCT text, ', ' ORDER BY text) AS aliases FROM en WHERE term_type = 'alias' GROUP BY entity)
+SELECT DISTINCT m.entity AS item, coalesce(lm.label, m.entity) AS item_label, d.item_desc,
+  g.item AS "group", CASE WHEN g.item IS NOT NULL THEN coalesce(lg.label, g.item) END AS group_label,
+  t.item AS different_from, CASE WHEN t.item IS NOT NULL THEN coalesce(lt.label, t.item) END AS different_from_label,
+  al.aliases
+FROM members m
+LEFT JOIN labels lm ON lm.entity = m.entity
+LEFT JOIN descs d ON d.entity = m.entity
+LEFT JOIN grp g ON g.entity = m.entity
+LEFT JOIN labels lg ON lg.entity = g.item
+LEFT JOIN tgt t ON t.entity = m.entity
+LEFT JOIN labels lt ON lt.entity = t.item
+LEFT JOIN al ON al.entity = m.entity"""

@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 from kg_audit.functions.text import split_terms
 from kg_audit.operators.graph import checked_broadcast
 from kg_audit.operators.joins import join_key_union, join_terms, merge_facets
-from kg_audit.plans.taxon import alias_feed, common_name_feed, taxon_term_collection_frame
+from kg_audit.plans.taxon import TAXON_COMMON_NAME_FEED_SQL, alias_feed, common_name_feed, taxon_term_collection_frame
 from kg_audit.session import fresh_path
 from kg_audit.sources.delimited import file_lines, read_raw_tsv, write_raw_tsv, write_tsv
-from kg_audit.sources.feeds import clean_feed, drop_header_rows, feed_entities, load_feed_table
+from kg_audit.sources.feeds import CLEAN_FEEDS_SQL, clean_feed, drop_header_rows, feed_entities, load_feed_table
 from kg_audit.tables import read_table
 
 # Managed tables the cleaned feeds are loaded into.
@@ -156,3 +156,56 @@ def recode_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     probes = read_table(spark, tables_dir, "search_probes")
     return probes.join(checked_broadcast(names), "ui_language", "left").select("probe_id", "ui_language", "language_name")
+
+
+# -- reference SQL (DuckDB dialect) over the tables as views --------------------------------
+
+_FEED_KEYS_SQL = """
+ak AS (SELECT DISTINCT entity FROM alias_feed WHERE entity IS NOT NULL AND entity NOT IN ('', 'entity')),
+tk AS (SELECT DISTINCT entity FROM tcn_feed WHERE entity IS NOT NULL AND entity NOT IN ('', 'entity'))"""
+
+JOIN_KEY_UNION_SQL = f"""WITH {_FEED_KEYS_SQL}
+SELECT coalesce(ak.entity, tk.entity) AS entity, ak.entity IS NOT NULL AS in_alias_feed, tk.entity IS NOT NULL AS in_tcn_feed
+FROM ak FULL JOIN tk ON ak.entity = tk.entity"""
+
+JOIN_TERMS_SQL = f"""WITH {_FEED_KEYS_SQL},
+keys AS (SELECT entity FROM ak UNION SELECT entity FROM tk)
+SELECT keys.entity, t.term_row_id, t.term_type, t.term_text FROM keys
+LEFT JOIN terms t ON t.term_full_entity_id = keys.entity AND t.term_entity_type = 'item' AND t.term_language = 'en'"""
+
+MERGE_FACETS_SQL = f"""WITH {CLEAN_FEEDS_SQL},
+c AS (SELECT entity, count(DISTINCT name) AS n_common_names FROM tcn GROUP BY entity),
+a AS (SELECT entity, count(DISTINCT alias) AS n_feed_aliases FROM ali GROUP BY entity),
+l AS (
+  SELECT term_full_entity_id AS entity, count(DISTINCT term_text) AS n_labels FROM terms
+  WHERE term_entity_type = 'item' AND term_type = 'label' AND term_language = 'en' GROUP BY term_full_entity_id
+),
+keys AS (SELECT entity FROM c UNION SELECT entity FROM a UNION SELECT entity FROM l)
+SELECT keys.entity, c.n_common_names, a.n_feed_aliases, l.n_labels FROM keys
+LEFT JOIN c USING (entity) LEFT JOIN a USING (entity) LEFT JOIN l USING (entity)"""
+
+UNION_TAGGED_SQL = f"""WITH {CLEAN_FEEDS_SQL}
+SELECT 1 AS source, entity, alias AS name FROM ali UNION ALL SELECT 2, entity, name FROM tcn"""
+
+SPLIT_TERMS_SQL = """
+WITH s AS (SELECT entity, alias, string_split(alias, ', ') AS parts FROM alias_feed)
+SELECT entity, alias,
+  CASE WHEN parts IS NULL THEN NULL WHEN parts[len(parts)] = '' THEN parts[1:len(parts) - 1] ELSE parts END AS parts
+FROM s"""
+
+FILTER_IN_SQL = "SELECT * FROM search_probes WHERE ui_language IN ('en', 'en-gb')"
+
+RECODE_LANGUAGE_SQL = """
+SELECT p.probe_id, p.ui_language, n.name AS language_name FROM search_probes p
+LEFT JOIN language_names n ON n.code = p.ui_language"""
+
+
+def _tsv_field_sql(x: str) -> str:
+    special = f"(strpos({x}, chr(9)) > 0 OR strpos({x}, '\"') > 0 OR strpos({x}, chr(10)) > 0 OR strpos({x}, chr(13)) > 0)"
+    return f"(CASE WHEN {x} IS NULL THEN 'NA' WHEN {special} THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END)"
+
+
+TSV_EXPORT_SQL = f"""WITH feed AS ({TAXON_COMMON_NAME_FEED_SQL})
+SELECT true AS is_header, 'entity' || chr(9) || 'taxon_common_name' AS line
+UNION ALL
+SELECT false, {_tsv_field_sql('entity')} || chr(9) || {_tsv_field_sql('taxon_common_name')} FROM feed"""

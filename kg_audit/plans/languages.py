@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kg_audit.functions.numbers import compact_number, group_digits, percent_text, share
+from kg_audit.functions.numbers import compact_number, compact_number_sql, group_digits, percent_text, percent_text_sql, share
 from kg_audit.operators.graph import class_memberships, instances_of, item_terms
 from kg_audit.tables import INSTANCE_OF, TAXON_CLASS, TAXON_COMMON_NAME, Graph, read_table
 
@@ -246,3 +246,83 @@ def group_digits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return term_counts(read_table(spark, tables_dir, "terms"))
+
+
+# -- reference SQL (DuckDB dialect) over the tables as views --------------------------------
+
+CLASS_SIZE_SQL = f"""
+SELECT '{TAXON_CLASS}' AS class_id, count(DISTINCT subject) AS n FROM statements
+WHERE property = 'P31' AND value = '{TAXON_CLASS}' AND is_best"""
+
+LABELLED_CLASS_SIZE_SQL = f"""
+WITH members AS (SELECT DISTINCT subject AS entity FROM statements WHERE property = 'P31' AND value = '{TAXON_CLASS}' AND is_best),
+labelled AS (
+  SELECT DISTINCT term_full_entity_id AS entity FROM terms
+  WHERE term_entity_type = 'item' AND term_type = 'label' AND term_language = 'en' AND term_text IS NOT NULL AND term_text <> ''
+)
+SELECT '{TAXON_CLASS}' AS class_id, 'en' AS language, count(*) AS n_members,
+  count(*) FILTER (WHERE entity IN (SELECT entity FROM labelled)) AS n_labelled
+FROM members"""
+
+LABEL_LANGUAGE_COVERAGE_SQL = """
+WITH m AS (SELECT DISTINCT value AS class_id, subject AS entity FROM statements WHERE property = 'P31' AND is_best AND value IS NOT NULL),
+l AS (
+  SELECT DISTINCT term_full_entity_id AS entity, term_language AS language FROM terms
+  WHERE term_entity_type = 'item' AND term_type = 'label' AND term_text IS NOT NULL AND term_text <> ''
+),
+sizes AS (SELECT class_id, count(*) AS n_members FROM m GROUP BY class_id),
+lab AS (SELECT m.class_id, l.language, count(*) AS n_labelled FROM m JOIN l USING (entity) GROUP BY m.class_id, l.language)
+SELECT class_id, language, n_members, n_labelled, n_labelled::DOUBLE / n_members AS share
+FROM lab JOIN sizes USING (class_id)"""
+
+LANGUAGE_FIELD_COMPLETENESS_SQL = f"""
+WITH members AS (SELECT DISTINCT subject AS entity FROM statements WHERE property = 'P31' AND value = '{TAXON_CLASS}' AND is_best),
+tl AS (
+  SELECT term_full_entity_id AS entity, term_language AS language, term_type, term_text FROM terms
+  WHERE term_entity_type = 'item' AND term_full_entity_id IN (SELECT entity FROM members)
+),
+nl AS (
+  SELECT subject AS entity, language, value FROM statements
+  WHERE property = 'P1843' AND is_best AND language IS NOT NULL AND subject IN (SELECT entity FROM members)
+),
+langs AS (SELECT language FROM tl UNION SELECT language FROM nl),
+facts AS (
+  SELECT DISTINCT entity, language,
+    CASE term_type WHEN 'label' THEN 'label' WHEN 'description' THEN 'description' WHEN 'alias' THEN 'alias(es)' END AS field
+  FROM tl WHERE term_text IS NOT NULL AND term_text <> ''
+  UNION
+  SELECT DISTINCT entity, language, 'taxon common name(s)' FROM nl WHERE value IS NOT NULL
+),
+grid AS (
+  SELECT language, field FROM langs,
+    (VALUES ('label'), ('description'), ('alias(es)'), ('taxon common name(s)')) f(field)
+)
+SELECT grid.language, grid.field, count(facts.entity) AS present, (SELECT count(*) FROM members) AS total,
+  count(facts.entity)::DOUBLE / (SELECT count(*) FROM members) AS share
+FROM grid LEFT JOIN facts USING (language, field) GROUP BY grid.language, grid.field"""
+
+PERCENT_TEXT_SQL = f"""
+WITH items AS (SELECT count(DISTINCT term_full_entity_id) AS total FROM terms WHERE term_entity_type = 'item'),
+per AS (
+  SELECT term_language AS language, count(DISTINCT term_full_entity_id) AS n FROM terms
+  WHERE term_entity_type = 'item' AND term_type = 'label' GROUP BY term_language
+)
+SELECT language, n, total, {percent_text_sql('n', 'total', 1)} AS prop1, {percent_text_sql('n', 'total', 2)} AS prop2,
+  {percent_text_sql('n', 'total', 3)} AS prop3
+FROM per, items"""
+
+COMPACT_NUMBER_SQL = f"""
+WITH c AS (SELECT term_language AS language, count(*) AS n FROM terms GROUP BY term_language)
+SELECT language, n, {compact_number_sql('n')} AS n_short FROM c"""
+
+GROUP_DIGITS_SQL = """
+WITH c AS (
+  SELECT value AS class_id, count(DISTINCT subject) AS n FROM statements
+  WHERE property = 'P31' AND is_best AND value IS NOT NULL GROUP BY value
+)
+SELECT class_id, n, format('{:,}', n) AS n_text FROM c"""
+
+TERM_COUNTS_SQL = """
+SELECT term_entity_type, term_language, term_type, count(*) AS n, (SELECT count(*) FROM terms) AS total,
+  count(*)::DOUBLE / (SELECT count(*) FROM terms) AS share
+FROM terms GROUP BY term_entity_type, term_language, term_type"""

@@ -152,3 +152,86 @@ def join_optional_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_same_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels_with_descriptions(Graph.from_dir(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB dialect) over the tables as views --------------------------------
+
+_MEMBERS_SQL = "SELECT DISTINCT subject AS entity FROM statements WHERE property = 'P31' AND value = '{cls}' AND is_best"
+
+INSTANCES_OF_SQL = _MEMBERS_SQL.format(cls=COMMONS_CLASS)
+
+PROPERTY_VALUES_SQL = """
+SELECT DISTINCT subject AS entity, value, language FROM statements
+WHERE property = 'P1843' AND is_best AND value IS NOT NULL AND language IN ('en', 'es')"""
+
+QUALIFIER_VALUES_SQL = """
+SELECT DISTINCT s.subject AS entity, q.value FROM statements s JOIN qualifiers q USING (statement_id)
+WHERE s.property = 'P31' AND q.property = 'P642' AND q.value IS NOT NULL"""
+
+RESOLVE_LABELS_SQL = """
+WITH ids AS (
+  SELECT value AS id FROM statements WHERE property = 'P1889' AND is_best AND value IS NOT NULL
+  UNION SELECT value FROM qualifiers WHERE property = 'P642' AND value IS NOT NULL
+),
+lab AS (
+  SELECT term_full_entity_id AS id, term_language AS lang, min(term_text) AS label FROM terms
+  WHERE term_entity_type = 'item' AND term_type = 'label' AND term_language IN ('en', 'es')
+    AND term_text IS NOT NULL AND term_text <> ''
+  GROUP BY term_full_entity_id, term_language
+),
+best AS (
+  SELECT id, arg_min(label, CASE lang WHEN 'en' THEN 1 ELSE 2 END) AS label,
+    arg_min(lang, CASE lang WHEN 'en' THEN 1 ELSE 2 END) AS lang
+  FROM lab GROUP BY id
+)
+SELECT ids.id, coalesce(best.label, ids.id) AS label, best.lang AS label_language FROM ids LEFT JOIN best USING (id)"""
+
+DEPRECATED_CLAIMS_SQL = """
+SELECT statement_id, subject, property, value, value_type, language FROM statements WHERE NOT is_best"""
+
+ENTITY_ID_OF_SQL = """
+SELECT statement_id, value, nullif(regexp_extract(value, 'Q[0-9]+$'), '') AS value_id FROM statements"""
+
+CONCAT_UNIQUE_ORDERED_SQL = """
+WITH n AS (
+  SELECT subject AS entity, language, value, min(statement_id) AS first FROM statements
+  WHERE property = 'P1843' AND value IS NOT NULL GROUP BY subject, language, value
+)
+SELECT entity, language, string_agg(value, ', ' ORDER BY first) AS common_names FROM n GROUP BY entity, language"""
+
+COLLECT_VALUES_SQL = """
+SELECT subject AS entity, array_agg(value ORDER BY statement_id) AS names,
+  array_agg(language ORDER BY statement_id) AS languages
+FROM statements WHERE property = 'P1843' AND value IS NOT NULL GROUP BY subject"""
+
+NEST_RECORDS_SQL = """
+SELECT statement_id,
+  array_agg(struct_pack(property := property, value := value) ORDER BY property, value NULLS LAST) AS qualifiers,
+  count(*) AS n
+FROM qualifiers GROUP BY statement_id"""
+
+JOIN_REQUIRED_SQL = f"""
+WITH members AS ({_MEMBERS_SQL.format(cls=TAXON_CLASS)})
+SELECT members.entity, t.term_row_id, t.term_text AS label FROM members
+JOIN terms t ON t.term_full_entity_id = members.entity
+WHERE t.term_entity_type = 'item' AND t.term_type = 'label' AND t.term_language = 'en'"""
+
+RESTRICT_TO_CLASS_SQL = f"""
+SELECT * FROM terms WHERE term_entity_type = 'item'
+  AND term_full_entity_id IN ({_MEMBERS_SQL.format(cls=TAXON_CLASS)})"""
+
+JOIN_OPTIONAL_SQL = f"""
+WITH members AS ({_MEMBERS_SQL.format(cls=COMMONS_CLASS)}),
+t AS (SELECT DISTINCT subject AS entity, value FROM statements WHERE property = 'P1889' AND is_best AND value IS NOT NULL)
+SELECT members.entity AS item, t.value AS different_from FROM members LEFT JOIN t USING (entity)"""
+
+JOIN_SAME_LANGUAGE_SQL = f"""
+WITH members AS ({_MEMBERS_SQL.format(cls=COMMONS_CLASS)}),
+t AS (
+  SELECT term_full_entity_id AS entity, term_language AS language, term_type, term_text AS text FROM terms
+  WHERE term_entity_type = 'item' AND term_language IN ('en', 'es') AND term_text IS NOT NULL AND term_text <> ''
+    AND term_full_entity_id IN (SELECT entity FROM members)
+),
+l AS (SELECT DISTINCT entity, language, text AS label FROM t WHERE term_type = 'label'),
+d AS (SELECT DISTINCT entity, language, text AS description FROM t WHERE term_type = 'description')
+SELECT l.entity AS item, l.language, l.label, d.description FROM l LEFT JOIN d USING (entity, language)"""

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kg_audit.functions.arrays import empty_if_null
+from kg_audit.functions.numbers import percent_text_sql, share_sql
 from kg_audit.operators import metrics
 from kg_audit.operators.graph import instances_of, item_terms, property_values
 from kg_audit.session import fresh_path
-from kg_audit.sources.feeds import clean_feed
+from kg_audit.sources.feeds import CLEAN_FEEDS_SQL, clean_feed
 from kg_audit.sources.snapshot import snapshot
 from kg_audit.tables import TAXON_CLASS, TAXON_COMMON_NAME, Graph, read_table
 
@@ -290,3 +291,171 @@ def taxon_term_collection_frame(spark: SparkSession, tables_dir: str) -> DataFra
 
 def pivot_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivot_collection(taxon_term_collection_frame(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB dialect) over the tables as views --------------------------------
+
+_MEMBERS_SQL = """
+members AS (
+  SELECT DISTINCT subject AS entity FROM statements
+  WHERE property = 'P31' AND value = '{cls}' AND is_best
+)"""
+
+PROFILE_CTES_SQL = f"""{CLEAN_FEEDS_SQL},
+cohort AS (SELECT entity FROM tcn UNION SELECT entity FROM ali),
+en AS (
+  SELECT term_full_entity_id AS entity, term_type, term_text AS text FROM terms
+  WHERE term_entity_type = 'item' AND term_language = 'en' AND term_text IS NOT NULL AND term_text <> ''
+),
+facets AS (
+  SELECT entity,
+    string_agg(DISTINCT text, ', ' ORDER BY text) FILTER (WHERE term_type = 'label') AS label,
+    string_agg(DISTINCT text, ', ' ORDER BY text) FILTER (WHERE term_type = 'description') AS description,
+    list_sort(array_agg(DISTINCT text) FILTER (WHERE term_type = 'alias')) AS term_aliases
+  FROM en GROUP BY entity
+),
+a AS (SELECT entity, list_sort(array_agg(DISTINCT alias) FILTER (WHERE alias IS NOT NULL)) AS l FROM ali GROUP BY entity),
+c AS (SELECT entity, list_sort(array_agg(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS l FROM tcn GROUP BY entity),
+profile AS (
+  SELECT cohort.entity, facets.label, facets.description,
+    coalesce(a.l, []::VARCHAR[]) AS aliases,
+    coalesce(c.l, []::VARCHAR[]) AS common_names,
+    coalesce(facets.term_aliases, []::VARCHAR[]) AS term_aliases
+  FROM cohort LEFT JOIN facets USING (entity) LEFT JOIN a USING (entity) LEFT JOIN c USING (entity)
+)"""
+
+TAXON_PROFILE_SQL = f"WITH {PROFILE_CTES_SQL} SELECT * FROM profile"
+
+_FLAGS_SQL = """
+flags AS (
+  SELECT len(aliases) > 0 AS f1, description IS NOT NULL AS f2, label IS NOT NULL AS f3, len(common_names) > 0 AS f4
+  FROM profile
+)"""
+
+
+def _combinations_sql(present: bool, keep_empty: bool) -> str:
+    neg = "" if present else "NOT "
+    return f"""
+sig AS (
+  SELECT concat_ws(', ',
+      CASE WHEN {neg}f1 THEN 'alias(es)' END, CASE WHEN {neg}f2 THEN 'description' END,
+      CASE WHEN {neg}f3 THEN 'label' END, CASE WHEN {neg}f4 THEN 'taxon common name(s)' END) AS has,
+    ({neg}f1)::INT + ({neg}f2)::INT + ({neg}f3)::INT + ({neg}f4)::INT AS n_has
+  FROM flags
+),
+counts AS (SELECT n_has, has, count(*) AS n FROM sig {"" if keep_empty else "WHERE n_has > 0"} GROUP BY n_has, has),
+totals AS (SELECT *, (sum(n) OVER ())::BIGINT AS total FROM counts)
+SELECT (row_number() OVER (ORDER BY n DESC, has))::INT AS position, n_has::INT AS n_has, has, n, total,
+  {share_sql('n', 'total')} AS share, {percent_text_sql('n', 'total', 3)} AS prop
+FROM totals"""
+
+
+TAXON_PRESENT_COMBINATIONS_SQL = f"WITH {PROFILE_CTES_SQL}, {_FLAGS_SQL}, {_combinations_sql(True, False)}"
+TAXON_MISSING_COMBINATIONS_SQL = f"WITH {PROFILE_CTES_SQL}, {_FLAGS_SQL}, {_combinations_sql(False, False)}"
+
+TAXON_FIELD_COMPLETENESS_SQL = f"""WITH {PROFILE_CTES_SQL}, {_FLAGS_SQL},
+agg AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE f1) AS p1, count(*) FILTER (WHERE f2) AS p2,
+    count(*) FILTER (WHERE f3) AS p3, count(*) FILTER (WHERE f4) AS p4 FROM flags
+),
+long AS (
+  SELECT 'alias(es)' AS field, p1 AS present, total FROM agg
+  UNION ALL SELECT 'description', p2, total FROM agg
+  UNION ALL SELECT 'label', p3, total FROM agg
+  UNION ALL SELECT 'taxon common name(s)', p4, total FROM agg
+)
+SELECT field, present, total - present AS missing, total,
+  {share_sql('present', 'total')} AS present_share, {share_sql('total - present', 'total')} AS missing_share,
+  {percent_text_sql('present', 'total', 3)} AS present_prop, {percent_text_sql('total - present', 'total', 3)} AS missing_prop
+FROM long"""
+
+TAXON_COHORT_COVERAGE_SQL = f"""WITH {CLEAN_FEEDS_SQL}, {_MEMBERS_SQL.format(cls=TAXON_CLASS)},
+cohort AS (SELECT entity FROM tcn UNION SELECT entity FROM ali),
+counts AS (SELECT (SELECT count(*) FROM cohort) AS cohort, (SELECT count(*) FROM members) AS class_size)
+SELECT cohort, class_size, {share_sql('cohort', 'class_size')} AS coverage,
+  {percent_text_sql('cohort', 'class_size', 2)} AS coverage_prop
+FROM counts"""
+
+TAXON_POPULATION_COVERAGE_SQL = f"""WITH {PROFILE_CTES_SQL}, {_FLAGS_SQL}, {_MEMBERS_SQL.format(cls=TAXON_CLASS)},
+agg AS (
+  SELECT count(*) FILTER (WHERE f1) AS p1, count(*) FILTER (WHERE f2) AS p2,
+    count(*) FILTER (WHERE f3) AS p3, count(*) FILTER (WHERE f4) AS p4,
+    (SELECT count(*) FROM members) AS class_size FROM flags
+),
+long AS (
+  SELECT 'alias(es)' AS field, p1 AS present, class_size FROM agg
+  UNION ALL SELECT 'description', p2, class_size FROM agg
+  UNION ALL SELECT 'label', p3, class_size FROM agg
+  UNION ALL SELECT 'taxon common name(s)', p4, class_size FROM agg
+)
+SELECT field, present, class_size, {share_sql('present', 'class_size')} AS share,
+  {percent_text_sql('present', 'class_size', 3)} AS prop
+FROM long"""
+
+_WHOLE_CLASS_CTES_SQL = f"""{_MEMBERS_SQL.format(cls=TAXON_CLASS)},
+en AS (
+  SELECT term_full_entity_id AS entity, term_type, term_text AS text FROM terms
+  WHERE term_entity_type = 'item' AND term_language = 'en' AND term_text IS NOT NULL AND term_text <> ''
+),
+facets AS (
+  SELECT entity,
+    string_agg(DISTINCT text, ', ' ORDER BY text) FILTER (WHERE term_type = 'label') AS label,
+    string_agg(DISTINCT text, ', ' ORDER BY text) FILTER (WHERE term_type = 'description') AS description,
+    list_sort(array_agg(DISTINCT text) FILTER (WHERE term_type = 'alias')) AS aliases
+  FROM en GROUP BY entity
+),
+names AS (
+  SELECT subject AS entity, list_sort(array_agg(DISTINCT value)) AS common_names FROM statements
+  WHERE property = 'P1843' AND is_best AND language = 'en' AND value IS NOT NULL GROUP BY subject
+),
+profile AS (
+  SELECT members.entity, facets.label, facets.description,
+    coalesce(facets.aliases, []::VARCHAR[]) AS aliases, coalesce(names.common_names, []::VARCHAR[]) AS common_names
+  FROM members LEFT JOIN facets USING (entity) LEFT JOIN names USING (entity)
+)"""
+
+WHOLE_CLASS_TAXON_PROFILE_SQL = f"WITH {_WHOLE_CLASS_CTES_SQL} SELECT * FROM profile"
+WHOLE_CLASS_TAXON_COMBINATIONS_SQL = f"WITH {_WHOLE_CLASS_CTES_SQL}, {_FLAGS_SQL}, {_combinations_sql(True, True)}"
+
+TAXON_TERM_COLLECTION_SQL = f"""WITH {CLEAN_FEEDS_SQL},
+a AS (SELECT entity, string_agg(DISTINCT alias, ', ' ORDER BY alias) AS aliases FROM ali GROUP BY entity),
+c AS (SELECT entity, string_agg(DISTINCT name, ', ' ORDER BY name) AS tcns FROM tcn GROUP BY entity),
+keys AS (SELECT entity FROM a UNION SELECT entity FROM c),
+joined AS (
+  SELECT keys.entity, t.term_type, t.term_text FROM keys
+  LEFT JOIN terms t ON t.term_full_entity_id = keys.entity AND t.term_entity_type = 'item' AND t.term_language = 'en'
+),
+collected AS (
+  SELECT entity, term_type, coalesce(string_agg(DISTINCT term_text, ', ' ORDER BY term_text), '') AS term_texts
+  FROM joined GROUP BY entity, term_type
+)
+SELECT collected.entity, term_type, term_texts,
+  CASE WHEN a.entity IS NOT NULL THEN coalesce(a.aliases, '') END AS aliases,
+  CASE WHEN c.entity IS NOT NULL THEN coalesce(c.tcns, '') END AS tcns
+FROM collected LEFT JOIN a USING (entity) LEFT JOIN c USING (entity)"""
+
+TAXON_COLLECTION_READ_SQL = f"""WITH coll AS ({TAXON_TERM_COLLECTION_SQL})
+SELECT entity,
+  CASE WHEN term_type IN ('', 'NA', 'NULL') THEN NULL ELSE term_type END AS term_type,
+  CASE WHEN term_texts IN ('', 'NA', 'NULL') THEN NULL ELSE term_texts END AS term_texts,
+  CASE WHEN aliases IN ('', 'NA', 'NULL') THEN NULL ELSE aliases END AS aliases,
+  CASE WHEN tcns IN ('', 'NA', 'NULL') THEN NULL ELSE tcns END AS tcns
+FROM coll"""
+
+PIVOT_TERMS_SQL = f"""WITH coll AS ({TAXON_TERM_COLLECTION_SQL})
+SELECT entity,
+  max(CASE WHEN term_type = 'label' AND term_texts <> '' THEN term_texts END) AS label,
+  max(CASE WHEN term_type = 'description' AND term_texts <> '' THEN term_texts END) AS description,
+  max(CASE WHEN term_type = 'alias' AND term_texts <> '' THEN term_texts END) AS alias,
+  max(aliases) AS aliases, max(tcns) AS tcns
+FROM coll GROUP BY entity"""
+
+TAXON_COMMON_NAME_FEED_SQL = f"""WITH {_MEMBERS_SQL.format(cls=TAXON_CLASS)}
+SELECT DISTINCT s.subject AS entity, s.value AS taxon_common_name FROM statements s
+WHERE s.property = 'P1843' AND s.is_best AND s.language = 'en' AND s.value IS NOT NULL
+  AND s.subject IN (SELECT entity FROM members)"""
+
+TAXON_ALIAS_FEED_SQL = f"""WITH {_MEMBERS_SQL.format(cls=TAXON_CLASS)}
+SELECT DISTINCT term_full_entity_id AS entity, term_text AS alias FROM terms
+WHERE term_entity_type = 'item' AND term_type = 'alias' AND term_language = 'en'
+  AND term_full_entity_id IN (SELECT entity FROM members)"""

@@ -112,3 +112,41 @@ def select_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "term_type",
         "term_text",
     )
+
+
+# -- reference SQL (DuckDB dialect) over the tables as views --------------------------------
+
+DISTINCT_TERMS_SQL = """
+SELECT term_full_entity_id, term_entity_type, term_language, term_type, term_text, count(*) AS copies
+FROM terms GROUP BY term_full_entity_id, term_entity_type, term_language, term_type, term_text"""
+
+EMPTY_TO_NULL_SQL = """
+SELECT term_row_id, term_entity_id, nullif(term_full_entity_id, '') AS term_full_entity_id,
+  nullif(term_entity_type, '') AS term_entity_type, nullif(term_language, '') AS term_language,
+  nullif(term_type, '') AS term_type, nullif(term_text, '') AS term_text,
+  nullif(term_search_key, '') AS term_search_key, term_weight
+FROM terms"""
+
+PROJECT_RENAME_SQL = """
+SELECT term_row_id, term_full_entity_id AS entity, term_language AS language, term_type AS type, term_text AS text
+FROM terms"""
+
+DERIVE_COLUMNS_SQL = f"""
+SELECT term_row_id, term_type, length(term_text)::INT AS text_length, length(term_text) > {LONG_TEXT} AS is_long
+FROM terms"""
+
+NULL_PLACEHOLDER_LABEL_SQL = """
+SELECT term_row_id, term_full_entity_id AS entity, term_text,
+  CASE WHEN regexp_matches(term_text, '^Q[0-9]') THEN NULL ELSE term_text END AS label
+FROM terms WHERE term_entity_type = 'item' AND term_type = 'label' AND term_language = 'en'"""
+
+ALIAS_STRINGS_SQL = """
+SELECT term_full_entity_id AS entity, term_language AS language,
+  coalesce(string_agg(DISTINCT term_text, ', ' ORDER BY term_text), '') AS aliases,
+  count(DISTINCT term_text) AS n_aliases
+FROM terms WHERE term_entity_type = 'item' AND term_type = 'alias'
+GROUP BY term_full_entity_id, term_language"""
+
+SELECT_TERMS_SQL = """
+SELECT term_row_id, term_full_entity_id AS entity, term_language AS language, term_type, term_text FROM terms
+WHERE term_entity_type = 'item' AND term_type IN ('label', 'description', 'alias') AND term_language IN ('en', 'es')"""

@@ -63,3 +63,29 @@ def load_feed_table(
     """Overwrite a managed catalog table with the cleaned feed and return the table."""
     clean_feed(feed, value_col, key_col).write.mode("overwrite").format("parquet").saveAsTable(table)
     return spark.table(table)
+
+
+# Reference SQL (DuckDB dialect) of the feed cleaning above, as common table
+# expressions ``tcn (entity, name)`` and ``ali (entity, alias)``.
+def _clean_sql(col: str) -> str:
+    unquoted = (
+        f"CASE WHEN length({col}) >= 2 AND starts_with({col}, '\"') AND ends_with({col}, '\"') "
+        f"THEN replace(substr({col}, 2, length({col}) - 2), '\"\"', '\"') ELSE {col} END"
+    )
+    return f"CASE WHEN ({unquoted}) IN ('NA', '') THEN NULL ELSE ({unquoted}) END"
+
+
+CLEAN_FEEDS_SQL = f"""
+tcn_clean AS (
+  SELECT {_clean_sql('entity')} AS entity, {_clean_sql('taxon_common_name')} AS name FROM tcn_feed
+),
+tcn AS (SELECT entity, name FROM tcn_clean WHERE entity IS NOT NULL AND entity <> 'entity'),
+ali_clean AS (
+  SELECT {_clean_sql('entity')} AS entity, {_clean_sql('alias')} AS alias FROM alias_feed
+),
+ali AS (SELECT entity, alias FROM ali_clean WHERE entity IS NOT NULL AND entity <> 'entity')
+"""
+
+TCN_FEED_LOAD_SQL = f"WITH {CLEAN_FEEDS_SQL} SELECT entity, name AS taxon_common_name FROM tcn"
+ALIAS_FEED_LOAD_SQL = f"WITH {CLEAN_FEEDS_SQL} SELECT entity, alias FROM ali"
+DROP_HEADER_ROWS_SQL = "SELECT entity, alias FROM alias_feed WHERE entity IS NOT NULL AND entity <> 'entity'"
