@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from kg_audit.tables import INSTANCE_OF
 
-# A seed or id list above this many rows is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def _non_blank(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
@@ -189,18 +186,14 @@ def qualifier_values(
     return stmts.join(quals, "statement_id").select("entity", "value").distinct()
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a list-like table only when its row count is proven small."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def bind_seeds(statements: DataFrame, seeds: DataFrame) -> DataFrame:
     """Statements of listed seed entities, tagged with the seed's 1-based ``example`` position.
 
-    A seed listed twice yields its statements twice, once per position.
+    A seed listed twice yields its statements twice, once per position. The
+    planner broadcasts the seed list when its size is under the broadcast
+    threshold and shuffles both sides otherwise.
     """
-    seed_keys = checked_broadcast(seeds.select("example", F.col("entity").alias("subject")))
+    seed_keys = seeds.select("example", F.col("entity").alias("subject"))
     return statements.join(seed_keys, "subject").select(
         "example", "statement_id", "subject", "property", "value", "value_type", "language", "is_best"
     )

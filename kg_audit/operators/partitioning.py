@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over the cluster before CPU-heavy per-row work.
+
+    A scan of a few large files can yield fewer tasks than there are cores.
+    When ``df`` has fewer partitions than ``min_partitions`` (default: the
+    session's default parallelism), its rows are redistributed round-robin;
+    a wide input is returned unchanged, with no shuffle.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

@@ -21,7 +21,6 @@ from kg_audit.operators.graph import (
     item_terms,
     property_values,
     qualifier_values,
-    smallest_labels,
 )
 from kg_audit.session import fresh_path
 from kg_audit.sources.snapshot import snapshot
@@ -83,10 +82,12 @@ def text_facets(terms: DataFrame, language: str = "en") -> DataFrame:
 def commons_profile(graph: Graph, class_id: str = COMMONS_CLASS, language: str = "en") -> DataFrame:
     """``(item, label, description, aliases, groups, different_from)``, one row per class member."""
     members = instances_of(graph.statements, class_id)
-    labels = smallest_labels(graph.terms, language)
+    texts = text_facets(graph.terms, language)
+    # The same per-item aggregate labels the members and their related ids.
+    labels = texts.filter(F.col("label").isNotNull()).select("entity", "label")
     groups, targets = related(graph, members)
     return (
-        members.join(text_facets(graph.terms, language), "entity", "left")
+        members.join(texts, "entity", "left")
         .join(_records(groups, labels, "groups"), "entity", "left")
         .join(_records(targets, labels, "different_from"), "entity", "left")
         .select(
@@ -104,31 +105,34 @@ def commons_facts(graph: Graph, class_id: str = COMMONS_CLASS, language: str = "
     """The flat table: one row per member, description, group and target, with labels and joined aliases.
 
     A facet without values contributes one null, so every member has a row.
+    One aggregate over the English terms gives every item's smallest label,
+    its descriptions and its aliases; it labels the related ids as well.
     """
     members = instances_of(graph.statements, class_id)
-    labels = smallest_labels(graph.terms, language)
-    en = item_terms(graph.terms, language, types=["description", "alias"])
-    descriptions = (
-        en.filter(F.col("term_type") == "description")
-        .select("entity", F.col("text").alias("item_desc"))
-        .distinct()
-    )
-    aliases = (
-        en.filter(F.col("term_type") == "alias")
-        .groupBy("entity")
-        .agg(F.array_sort(F.collect_set("text")).alias("__aliases"))
-        .select("entity", F.array_join("__aliases", ", ").alias("aliases"))
+    en = item_terms(graph.terms, language, types=["label", "description", "alias"])
+
+    def of(kind: str) -> Column:
+        return F.when(F.col("term_type") == kind, F.col("text"))
+
+    texts = en.groupBy("entity").agg(
+        F.min(of("label")).alias("label"),
+        F.array_sort(F.collect_set(of("description"))).alias("descriptions"),
+        F.array_sort(F.collect_set(of("alias"))).alias("alias_list"),
     )
+    labels = texts.filter(F.col("label").isNotNull()).select("entity", "label")
     groups, targets = related(graph, members)
     groups = attach_labels(groups, "value", labels, "group_label").withColumnRenamed("value", "group")
     targets = attach_labels(targets, "value", labels, "different_from_label").withColumnRenamed(
         "value", "different_from"
     )
-    named = attach_labels(members.withColumn("__id", F.col("entity")), "__id", labels, "item_label").drop("__id")
+    named = members.join(texts, "entity", "left").select(
+        "entity",
+        F.coalesce(F.col("label"), F.col("entity")).alias("item_label"),
+        F.explode_outer("descriptions").alias("item_desc"),
+        F.when(F.size("alias_list") > 0, F.array_join("alias_list", ", ")).alias("aliases"),
+    )
     return (
-        named.join(aliases, "entity", "left")
-        .join(descriptions, "entity", "left")
-        .join(groups, "entity", "left")
+        named.join(groups, "entity", "left")
         .join(targets, "entity", "left")
         .select(
             F.col("entity").alias("item"),

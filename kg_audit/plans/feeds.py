@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kg_audit.functions.text import split_terms
-from kg_audit.operators.graph import checked_broadcast
 from kg_audit.operators.joins import join_key_union, join_terms, merge_facets
 from kg_audit.plans.taxon import TAXON_COMMON_NAME_FEED_SQL, alias_feed, common_name_feed, taxon_term_collection_frame
 from kg_audit.session import fresh_path
 from kg_audit.sources.delimited import file_lines, read_raw_tsv, write_raw_tsv, write_tsv
+from kg_audit.sources.snapshot import materialize
 from kg_audit.sources.feeds import CLEAN_FEEDS_SQL, clean_feed, drop_header_rows, feed_entities, load_feed_table
 from kg_audit.tables import read_table
 
@@ -75,7 +75,7 @@ def split_feed_aliases(alias_feed_raw: DataFrame) -> DataFrame:
 
 def taxon_common_name_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The common-name feed of all taxon members, also exported as a quoted tab-separated file."""
-    feed = common_name_feed(read_table(spark, tables_dir, "statements"))
+    feed = materialize(spark, common_name_feed(read_table(spark, tables_dir, "statements")), fresh_path(spark, "feed"))
     write_tsv(feed, fresh_path(spark, "taxon-common-names"))
     return feed
 
@@ -83,6 +83,7 @@ def taxon_common_name_feed_job(spark: SparkSession, tables_dir: str) -> DataFram
 def taxon_alias_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alias feed of all taxon members, also exported as a quoted tab-separated file."""
     feed = alias_feed(read_table(spark, tables_dir, "statements"), read_table(spark, tables_dir, "terms"))
+    feed = materialize(spark, feed, fresh_path(spark, "feed"))
     write_tsv(feed, fresh_path(spark, "taxon-aliases"))
     return feed
 
@@ -104,7 +105,7 @@ def alias_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taxon_term_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The term collection, also exported as gzipped unquoted tab-separated text."""
-    collection = taxon_term_collection_frame(spark, tables_dir)
+    collection = materialize(spark, taxon_term_collection_frame(spark, tables_dir), fresh_path(spark, "collection"))
     write_raw_tsv(collection, fresh_path(spark, "taxon-term-collection"))
     return collection
 
@@ -155,7 +156,7 @@ def recode_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("code").alias("ui_language"), F.col("name").alias("language_name")
     )
     probes = read_table(spark, tables_dir, "search_probes")
-    return probes.join(checked_broadcast(names), "ui_language", "left").select("probe_id", "ui_language", "language_name")
+    return probes.join(names, "ui_language", "left").select("probe_id", "ui_language", "language_name")
 
 
 # -- reference SQL (DuckDB dialect) over the tables as views --------------------------------

@@ -26,3 +26,13 @@ def snapshot(spark: SparkSession, df: DataFrame, path: str, compression: str = "
     """
     write_snapshot(df, path, compression)
     return read_snapshot(spark, path, like=df)
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Compute ``df`` once into Parquet at ``path`` and return the stored rows.
+
+    Jobs that both export a result and return it read both from this copy, so
+    the plan runs once, and a lost executor later costs a re-read of the copy
+    instead of a recomputation of the whole lineage.
+    """
+    return snapshot(spark, df, path, compression="snappy")
