@@ -57,12 +57,47 @@ def feed_entities(feed: DataFrame, key_col: str = "entity") -> DataFrame:
     )
 
 
+def _default_location(spark: SparkSession, table: str) -> str:
+    db = spark.catalog.getDatabase(spark.catalog.currentDatabase())
+    return f"{db.locationUri.rstrip('/')}/{table}"
+
+
+def _has_files(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and len(fs.listStatus(path)) > 0
+
+
+def overwrite_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the rows of catalog table ``table`` with ``df`` and return the table.
+
+    A table the catalog knows is overwritten as a managed table. With a
+    session-scoped catalog, a table written by an earlier session has lost
+    its catalog entry but kept its files; it is attached again at its
+    location and its files are replaced, so every run leaves exactly the
+    rows of that run.
+    """
+    if spark.catalog.tableExists(table):
+        attached = spark.catalog.getTable(table).tableType == "EXTERNAL"
+    else:
+        location = _default_location(spark, table)
+        attached = _has_files(spark, location)
+        if attached:
+            spark.catalog.createTable(table, path=location, source=fmt, schema=df.schema)
+    if attached:
+        df.write.insertInto(table, overwrite=True)
+        spark.catalog.refreshTable(table)
+    else:
+        df.write.mode("overwrite").format(fmt).saveAsTable(table)
+    return spark.table(table)
+
+
 def load_feed_table(
     spark: SparkSession, feed: DataFrame, value_col: str, table: str, key_col: str = "entity"
 ) -> DataFrame:
-    """Overwrite a managed catalog table with the cleaned feed and return the table."""
-    clean_feed(feed, value_col, key_col).write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
+    """Overwrite a catalog table with the cleaned feed and return the table."""
+    return overwrite_table(spark, clean_feed(feed, value_col, key_col), table)
 
 
 # Reference SQL (DuckDB dialect) of the feed cleaning above, as common table
