@@ -104,28 +104,27 @@ def item_terms(
     )
 
 
-def smallest_labels(terms: DataFrame, language: str = "en") -> DataFrame:
-    """``(entity, label)``: each item's binary-smallest non-empty label in one language.
+def label_rows(terms: DataFrame, language: str = "en") -> DataFrame:
+    """``(entity, text)`` of the non-empty item labels in one language, repeats kept."""
+    return item_terms(terms, language, types=["label"]).select("entity", "text")
 
-    ``min`` aggregates map-side, so an entity with very many labels costs no
-    more shuffle than one with a single label.
-    """
-    return (
-        item_terms(terms, language, types=["label"])
-        .groupBy("entity")
-        .agg(F.min("text").alias("label"))
-    )
+
+def smallest_labels(labels: DataFrame) -> DataFrame:
+    """``(entity, label)``: each entity's binary-smallest text among ``label_rows``."""
+    return labels.groupBy("entity").agg(F.min("text").alias("label"))
 
 
 def attach_labels(df: DataFrame, id_col: str, labels: DataFrame, label_col: str) -> DataFrame:
-    """Left-join ``labels (entity, label)`` on ``id_col``; a missing label falls back to the id.
+    """Add ``label_col``: the smallest of the ``labels (entity, text)`` rows of ``id_col``, else the id.
 
-    The labels are first narrowed to the distinct ids present, so that the
-    join of a hot id (one group item named by many members) meets one small
-    label row; adaptive execution splits the skewed side of the join.
+    The label rows are first narrowed to the distinct ids present, so the
+    aggregate only sees the labels that are used; a small id set is
+    broadcast into the scan of the label rows. The join back meets one label
+    row per id, and adaptive execution splits the side where one id (such
+    as a shared group item) repeats very often.
     """
     ids = df.select(F.col(id_col).alias("entity")).filter(F.col("entity").isNotNull()).distinct()
-    wanted = labels.join(ids, "entity", "left_semi").select(
+    wanted = smallest_labels(labels.join(ids, "entity", "left_semi")).select(
         F.col("entity").alias(id_col), F.col("label").alias("__label")
     )
     return df.join(wanted, id_col, "left").withColumn(
@@ -142,8 +141,10 @@ def resolve_labels(
     """
     langs = list(languages)
     rank = F.array_position(F.array(*[F.lit(x) for x in langs]), F.col("language"))
+    distinct_ids = ids.select(id_col).filter(F.col(id_col).isNotNull()).distinct()
     best = (
         item_terms(terms, langs, types=["label"])
+        .join(distinct_ids.select(F.col(id_col).alias("entity")), "entity", "left_semi")
         .groupBy("entity")
         .agg(F.min(F.struct(rank.alias("rank"), F.col("text"), F.col("language"))).alias("best"))
         .select(
@@ -152,7 +153,6 @@ def resolve_labels(
             F.col("best.language").alias("label_language"),
         )
     )
-    distinct_ids = ids.select(id_col).filter(F.col(id_col).isNotNull()).distinct()
     return distinct_ids.join(best, id_col, "left").select(
         id_col,
         F.coalesce(F.col("__label"), F.col(id_col)).alias("label"),

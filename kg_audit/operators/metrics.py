@@ -48,31 +48,38 @@ def combinations(
     include_empty: bool = False,
     decimals: int = 3,
     order: str = "n",
+    denominator: str = "matched",
 ) -> DataFrame:
     """How often each combination of present (or missing) fields occurs.
 
     Returns ``(position, n_has, has, n, total, share, prop)``. Entities with no
-    selected field are left out unless ``include_empty``; ``total`` sums ``n``
-    over the rows kept. ``order="n"`` ranks by ``n`` descending, ``"depth"`` by
-    ``n_has`` descending and then ``n``; ties go to ``has`` in binary order.
+    selected field are left out unless ``include_empty``. ``total`` sums ``n``
+    over the rows kept (``denominator="matched"``) or counts every entity of
+    ``flags`` (``"all"``). ``order="n"`` ranks by ``n`` descending, ``"depth"``
+    by ``n_has`` descending and then ``n``; ties go to ``has`` in binary order.
     """
+    if denominator not in ("matched", "all"):
+        raise ValueError(f"unknown denominator {denominator!r}")
     sig = signature(flags, fields, present)
-    if not include_empty:
-        sig = sig.filter(F.col("n_has") > 0)
     counts = sig.groupBy("n_has", "has").agg(F.count(F.lit(1)).alias("n"))
+    everything = Window.partitionBy()
+    # At most 2^fields rows reach these windows.
+    counts = counts.withColumn("__all", F.sum("n").over(everything))
+    if not include_empty:
+        counts = counts.filter(F.col("n_has") > 0)
     if order == "n":
         rank = [F.col("n").desc(), F.col("has").asc()]
     elif order == "depth":
         rank = [F.col("n_has").desc(), F.col("n").desc(), F.col("has").asc()]
     else:
         raise ValueError(f"unknown order {order!r}")
-    everything = Window.partitionBy()
+    total = F.sum("n").over(everything) if denominator == "matched" else F.col("__all")
     return counts.select(
         F.row_number().over(Window.orderBy(*rank)).cast("int").alias("position"),
         "n_has",
         "has",
         "n",
-        F.sum("n").over(everything).cast("long").alias("total"),
+        total.cast("long").alias("total"),
     ).select(
         "position",
         "n_has",

@@ -19,6 +19,7 @@ from kg_audit.operators.graph import (
     attach_labels,
     instances_of,
     item_terms,
+    label_rows,
     property_values,
     qualifier_values,
 )
@@ -83,8 +84,7 @@ def commons_profile(graph: Graph, class_id: str = COMMONS_CLASS, language: str =
     """``(item, label, description, aliases, groups, different_from)``, one row per class member."""
     members = instances_of(graph.statements, class_id)
     texts = text_facets(graph.terms, language)
-    # The same per-item aggregate labels the members and their related ids.
-    labels = texts.filter(F.col("label").isNotNull()).select("entity", "label")
+    labels = label_rows(graph.terms, language)
     groups, targets = related(graph, members)
     return (
         members.join(texts, "entity", "left")
@@ -119,7 +119,7 @@ def commons_facts(graph: Graph, class_id: str = COMMONS_CLASS, language: str = "
         F.array_sort(F.collect_set(of("description"))).alias("descriptions"),
         F.array_sort(F.collect_set(of("alias"))).alias("alias_list"),
     )
-    labels = texts.filter(F.col("label").isNotNull()).select("entity", "label")
+    labels = label_rows(graph.terms, language)
     groups, targets = related(graph, members)
     groups = attach_labels(groups, "value", labels, "group_label").withColumnRenamed("value", "group")
     targets = attach_labels(targets, "value", labels, "different_from_label").withColumnRenamed(

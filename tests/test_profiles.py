@@ -252,3 +252,29 @@ def test_field_signature_uses_declared_order(spark):
     flags = spark.createDataFrame([("a", True, False, True), ("b", False, False, False)], "item string, x boolean, y boolean, z boolean")
     rows = sorted_rows(metrics.field_signature(flags, "item", [("z", "zed"), ("y", "why"), ("x", "ex")]))
     assert rows == [("a", 2, "zed, ex")]
+
+
+def test_missing_combinations_over_all_entities(spark, taxon_inputs):
+    tcn, aliases, terms = taxon_inputs
+    flags = taxon.taxon_flags(taxon.taxon_profile(tcn, aliases, terms))
+    matched = metrics.combinations(flags, taxon.TAXON_FIELDS, present=False).collect()
+    everyone = metrics.combinations(flags, taxon.TAXON_FIELDS, present=False, denominator="all").collect()
+    assert [r["n"] for r in matched] == [r["n"] for r in everyone]
+    assert {r["total"] for r in everyone} == {flags.count()}
+    assert {r["total"] for r in matched} == {sum(r["n"] for r in matched)}
+
+
+def test_seed_sort_order_binary_or_unicode(spark):
+    from kg_audit.plans.seeds import FACT_COLUMNS, SEED_FACTS_SCHEMA, sort_facts
+
+    blank = {c: None for c in FACT_COLUMNS}
+    rows = [
+        {**blank, "example": 1, "entity": "Q1", "language": "en", "taxon_common_name": "pipe"},
+        {**blank, "example": 1, "entity": "Q1", "language": "en", "taxon_common_name": "Pipe"},
+        {**blank, "example": 1, "entity": "Q1", "language": "en", "taxon_common_name": None},
+    ]
+    facts = spark.createDataFrame([tuple(r[c] for c in FACT_COLUMNS) for r in rows], SEED_FACTS_SCHEMA)
+    binary = [r["taxon_common_name"] for r in sort_facts(facts).orderBy("position").collect()]
+    unicode = [r["taxon_common_name"] for r in sort_facts(facts, collation="UNICODE").orderBy("position").collect()]
+    assert binary == ["Pipe", "pipe", None]
+    assert unicode == ["pipe", "Pipe", None]
