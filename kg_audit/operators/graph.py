@@ -114,24 +114,35 @@ def smallest_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("entity").agg(F.min("text").alias("label"))
 
 
-def attach_labels(df: DataFrame, id_col: str, labels: DataFrame, label_col: str) -> DataFrame:
-    """Add ``label_col``: the smallest of the ``labels (entity, text)`` rows of ``id_col``, else the id.
+def labels_for(ids: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(entity, label)`` for the ids in ``ids (entity)`` that have a row in ``labels (entity, text)``.
 
-    The label rows are first narrowed to the distinct ids present, so the
+    The label rows are narrowed to the ids before the ``min``, so the
     aggregate only sees the labels that are used; a small id set is
-    broadcast into the scan of the label rows. The join back meets one label
-    row per id, and adaptive execution splits the side where one id (such
-    as a shared group item) repeats very often.
+    broadcast into the scan of the label rows.
     """
-    ids = df.select(F.col(id_col).alias("entity")).filter(F.col("entity").isNotNull()).distinct()
-    wanted = smallest_labels(labels.join(ids, "entity", "left_semi")).select(
-        F.col("entity").alias(id_col), F.col("label").alias("__label")
-    )
-    return df.join(wanted, id_col, "left").withColumn(
+    wanted = ids.select("entity").filter(F.col("entity").isNotNull()).distinct()
+    return smallest_labels(labels.join(wanted, "entity", "left_semi"))
+
+
+def with_labels(df: DataFrame, id_col: str, id_labels: DataFrame, label_col: str) -> DataFrame:
+    """Left-join ``id_labels (entity, label)`` on ``id_col``; a missing label falls back to the id.
+
+    The right side holds one row per id; adaptive execution splits the left
+    side where one id (such as a shared group item) repeats very often.
+    """
+    right = id_labels.select(F.col("entity").alias(id_col), F.col("label").alias("__label"))
+    return df.join(right, id_col, "left").withColumn(
         label_col, F.coalesce(F.col("__label"), F.col(id_col))
     ).drop("__label")
 
 
+def attach_labels(df: DataFrame, id_col: str, labels: DataFrame, label_col: str) -> DataFrame:
+    """Add ``label_col``: the smallest of the ``labels (entity, text)`` rows of ``id_col``, else the id."""
+    ids = df.select(F.col(id_col).alias("entity"))
+    return with_labels(df, id_col, labels_for(ids, labels), label_col)
+
+
 def resolve_labels(
     ids: DataFrame, terms: DataFrame, languages: Sequence[str] = ("en", "es"), id_col: str = "id"
 ) -> DataFrame:

@@ -16,12 +16,13 @@ from kg_audit.functions.arrays import count_non_null, empty_if_null, has_any
 from kg_audit.functions.numbers import percent_text_sql, share_sql
 from kg_audit.operators import metrics
 from kg_audit.operators.graph import (
-    attach_labels,
     instances_of,
     item_terms,
     label_rows,
+    labels_for,
     property_values,
     qualifier_values,
+    with_labels,
 )
 from kg_audit.session import fresh_path
 from kg_audit.sources.snapshot import snapshot
@@ -59,9 +60,15 @@ def related(graph: Graph, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups, targets
 
 
-def _records(pairs: DataFrame, labels: DataFrame, alias: str) -> DataFrame:
+def related_labels(groups: DataFrame, targets: DataFrame, labels: DataFrame) -> DataFrame:
+    """One ``(entity, label)`` table for every group and target id, computed once for both lists."""
+    ids = groups.select(F.col("value").alias("entity")).unionByName(targets.select(F.col("value").alias("entity")))
+    return labels_for(ids, labels)
+
+
+def _records(pairs: DataFrame, id_labels: DataFrame, alias: str) -> DataFrame:
     """Per entity, the sorted list of ``(item, label)`` records of its related ids."""
-    labelled = attach_labels(pairs, "value", labels, "label")
+    labelled = with_labels(pairs, "value", id_labels, "label")
     record = F.struct(F.col("value").alias("item"), F.col("label").alias("label"))
     return labelled.groupBy("entity").agg(F.array_sort(F.collect_list(record)).alias(alias))
 
@@ -84,12 +91,12 @@ def commons_profile(graph: Graph, class_id: str = COMMONS_CLASS, language: str =
     """``(item, label, description, aliases, groups, different_from)``, one row per class member."""
     members = instances_of(graph.statements, class_id)
     texts = text_facets(graph.terms, language)
-    labels = label_rows(graph.terms, language)
     groups, targets = related(graph, members)
+    id_labels = related_labels(groups, targets, label_rows(graph.terms, language))
     return (
         members.join(texts, "entity", "left")
-        .join(_records(groups, labels, "groups"), "entity", "left")
-        .join(_records(targets, labels, "different_from"), "entity", "left")
+        .join(_records(groups, id_labels, "groups"), "entity", "left")
+        .join(_records(targets, id_labels, "different_from"), "entity", "left")
         .select(
             F.col("entity").alias("item"),
             "label",
@@ -119,10 +126,10 @@ def commons_facts(graph: Graph, class_id: str = COMMONS_CLASS, language: str = "
         F.array_sort(F.collect_set(of("description"))).alias("descriptions"),
         F.array_sort(F.collect_set(of("alias"))).alias("alias_list"),
     )
-    labels = label_rows(graph.terms, language)
     groups, targets = related(graph, members)
-    groups = attach_labels(groups, "value", labels, "group_label").withColumnRenamed("value", "group")
-    targets = attach_labels(targets, "value", labels, "different_from_label").withColumnRenamed(
+    id_labels = related_labels(groups, targets, label_rows(graph.terms, language))
+    groups = with_labels(groups, "value", id_labels, "group_label").withColumnRenamed("value", "group")
+    targets = with_labels(targets, "value", id_labels, "different_from_label").withColumnRenamed(
         "value", "different_from"
     )
     named = members.join(texts, "entity", "left").select(

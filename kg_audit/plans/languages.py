@@ -26,7 +26,7 @@ LANGUAGE_FIELDS = [
     ("common_name", "taxon common name(s)"),
 ]
 # Relative standard deviation asked of the approximate distinct counts.
-APPROX_RSD = 0.01
+APPROX_RSD = 0.02
 # Approximate counts at or below this are replaced by exact ones.
 EXACT_BELOW = 1000
 

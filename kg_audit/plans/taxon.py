@@ -173,10 +173,11 @@ def common_name_feed(
 ) -> DataFrame:
     """Distinct ``(entity, taxon_common_name)`` of class members, from best claims in ``language``."""
     members = instances_of(statements, class_id)
+    # Values of one language are already distinct per entity.
     values = property_values(statements, property, [language]).select(
         "entity", F.col("value").alias("taxon_common_name")
     )
-    return values.join(members, "entity", "left_semi").distinct()
+    return values.join(members, "entity", "left_semi")
 
 
 def alias_feed(statements: DataFrame, terms: DataFrame, class_id: str = TAXON_CLASS, language: str = "en") -> DataFrame:
