@@ -167,14 +167,17 @@ def presence_flags(profile: DataFrame) -> DataFrame:
 
 
 def field_rates(profile: DataFrame) -> DataFrame:
+    """Per commons field in declared order: the share of profiles having it, one decimal."""
     return metrics.field_rates(presence_flags(profile), COMMONS_FIELDS, COMMONS_SECTIONS, decimals=1)
 
 
 def combinations_by_depth(profile: DataFrame) -> DataFrame:
+    """Present-field combinations of commons profiles, deepest first, two decimals."""
     return metrics.combinations(presence_flags(profile), COMMONS_FIELDS, decimals=2, order="depth")
 
 
 def field_signature(profile: DataFrame) -> DataFrame:
+    """Per commons member with any field: the number and names of its present fields."""
     return metrics.field_signature(presence_flags(profile), "item", COMMONS_FIELDS)
 
 
@@ -208,6 +211,7 @@ def count_present(profile: DataFrame) -> DataFrame:
 
 
 def commons_profile_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commons profile as a lazy plan, without writing a snapshot."""
     return commons_profile(Graph.from_dir(spark, tables_dir))
 
 
@@ -217,38 +221,47 @@ def commons_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commons profile saved as a compressed snapshot and read back unchanged."""
     return commons_profile_job(spark, tables_dir)
 
 
 def commons_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat, fanned-out table of commons members with labels, groups and targets."""
     return commons_facts(Graph.from_dir(spark, tables_dir))
 
 
 def commons_presence_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five presence flags per commons member."""
     return presence_flags(commons_profile_frame(spark, tables_dir))
 
 
 def commons_field_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commons field, the share of members having it."""
     return field_rates(commons_profile_frame(spark, tables_dir))
 
 
 def commons_combinations_by_depth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each combination of present commons fields occurs, by depth."""
     return combinations_by_depth(commons_profile_frame(spark, tables_dir))
 
 
 def field_signature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commons member, the number and names of its present fields."""
     return field_signature(commons_profile_frame(spark, tables_dir))
 
 
 def unpivot_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commons presence flags as a long (item, field, value) table."""
     return unpivot_flags(commons_profile_frame(spark, tables_dir))
 
 
 def unnest_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commons profiles' group lists expanded back into rows."""
     return unnest_groups(commons_profile_frame(spark, tables_dir))
 
 
 def count_non_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commons member, the number of aliases, groups and targets present."""
     return count_present(commons_profile_frame(spark, tables_dir))
 
 

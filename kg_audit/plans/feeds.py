@@ -67,6 +67,7 @@ def facet_counts(tcn_feed_raw: DataFrame, alias_feed_raw: DataFrame, terms: Data
 
 
 def split_feed_aliases(alias_feed_raw: DataFrame) -> DataFrame:
+    """The raw alias feed with each joined alias text split back into a list."""
     return alias_feed_raw.select("entity", "alias", split_terms(F.col("alias")).alias("parts"))
 
 
@@ -96,10 +97,12 @@ def tsv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tcn_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The common-name feed cleaned and loaded into its catalog table, replacing the last load."""
     return load_feed_table(spark, read_table(spark, tables_dir, "tcn_feed"), "taxon_common_name", COMMON_NAME_TABLE)
 
 
 def alias_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alias feed cleaned and loaded into its catalog table, replacing the last load."""
     return load_feed_table(spark, read_table(spark, tables_dir, "alias_feed"), "alias", ALIAS_TABLE)
 
 
@@ -118,28 +121,34 @@ def taxon_collection_read_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def drop_header_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw alias feed without header lines and keyless rows."""
     return drop_header_rows(read_table(spark, tables_dir, "alias_feed"))
 
 
 def split_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw alias feed with its joined alias texts split at each comma-space."""
     return split_feed_aliases(read_table(spark, tables_dir, "alias_feed"))
 
 
 def union_tagged_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both cleaned feeds stacked, with the feed each row came from."""
     return union_tagged(read_table(spark, tables_dir, "alias_feed"), read_table(spark, tables_dir, "tcn_feed"))
 
 
 def join_key_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entity of either feed, with the feeds it appears in."""
     return feed_membership(read_table(spark, tables_dir, "alias_feed"), read_table(spark, tables_dir, "tcn_feed"))
 
 
 def join_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed entities left-joined with their English item terms."""
     return feed_entity_terms(
         read_table(spark, tables_dir, "alias_feed"), read_table(spark, tables_dir, "tcn_feed"), read_table(spark, tables_dir, "terms")
     )
 
 
 def merge_facets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity, its numbers of common names, feed aliases and English labels."""
     return facet_counts(
         read_table(spark, tables_dir, "tcn_feed"), read_table(spark, tables_dir, "alias_feed"), read_table(spark, tables_dir, "terms")
     )

@@ -213,38 +213,47 @@ def term_counts(terms: DataFrame) -> DataFrame:
 
 
 def class_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of direct members of the taxon class."""
     return class_size(read_table(spark, tables_dir, "statements"))
 
 
 def labelled_class_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxon class members, and those with an English label."""
     return labelled_class_size(Graph.from_dir(spark, tables_dir))
 
 
 def label_language_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every class and language, the members labelled in it."""
     return label_language_coverage(Graph.from_dir(spark, tables_dir))
 
 
 def approx_label_language_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated member and labelled-member counts for every class and language."""
     return approx_label_language_coverage(Graph.from_dir(spark, tables_dir))
 
 
 def language_field_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every language, taxon members having each of the four fields in it."""
     return language_field_completeness(Graph.from_dir(spark, tables_dir))
 
 
 def percent_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, the share of items labelled there as 1-, 2- and 3-decimal texts."""
     return percent_labelled(read_table(spark, tables_dir, "terms"))
 
 
 def compact_number_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, its number of term rows in short form."""
     return term_counts_by_language(read_table(spark, tables_dir, "terms"))
 
 
 def group_digits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class, its member count with thousands separators."""
     return class_sizes_text(read_table(spark, tables_dir, "statements"))
 
 
 def term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term rows by entity type, language and term type, with shares of all rows."""
     return term_counts(read_table(spark, tables_dir, "terms"))
 
 

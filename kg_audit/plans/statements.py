@@ -101,56 +101,69 @@ def labels_with_descriptions(graph: Graph, class_id: str = COMMONS_CLASS, langua
 
 
 def instances_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The direct members of the commons class."""
     return instances_of(read_table(spark, tables_dir, "statements"), COMMONS_CLASS)
 
 
 def property_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct English and Spanish taxon common names per item."""
     return property_values(read_table(spark, tables_dir, "statements"), TAXON_COMMON_NAME, ["en", "es"])
 
 
 def qualifier_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items with the "of" qualifier values on their class claims."""
     return qualifier_values(read_table(spark, tables_dir, "statements"), read_table(spark, tables_dir, "qualifiers"))
 
 
 def resolve_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A display label for every group and different-from id."""
     statements = read_table(spark, tables_dir, "statements")
     qualifiers = read_table(spark, tables_dir, "qualifiers")
     return resolve_labels(related_ids(statements, qualifiers), read_table(spark, tables_dir, "terms"))
 
 
 def deprecated_claims_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claims that are not best-ranked."""
     return deprecated_claims(read_table(spark, tables_dir, "statements"))
 
 
 def entity_id_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement with the item id ending its value."""
     return value_ids(read_table(spark, tables_dir, "statements"))
 
 
 def concat_unique_ordered_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and language, its common names in first-seen order."""
     return common_names_first_seen(read_table(spark, tables_dir, "statements"))
 
 
 def collect_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, all its common names and their languages in statement order."""
     return common_names_in_order(read_table(spark, tables_dir, "statements"))
 
 
 def nest_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per statement id, its qualifiers as an ordered list of records."""
     return qualifier_lists(read_table(spark, tables_dir, "qualifiers"))
 
 
 def join_required_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxon members paired with each of their English label rows."""
     return members_with_labels(Graph.from_dir(spark, tables_dir))
 
 
 def restrict_to_class_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All item terms of the taxon class members."""
     return class_terms(Graph.from_dir(spark, tables_dir))
 
 
 def join_optional_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commons members with their different-from targets, keeping members without."""
     return members_with_targets(read_table(spark, tables_dir, "statements"))
 
 
 def join_same_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commons members' labels with the descriptions of the same language."""
     return labels_with_descriptions(Graph.from_dir(spark, tables_dir))
 
 

@@ -108,14 +108,17 @@ def taxon_flags(profile: DataFrame, key: str = "entity") -> DataFrame:
 
 
 def present_combinations(profile: DataFrame) -> DataFrame:
+    """How often each combination of present taxon fields occurs."""
     return metrics.combinations(taxon_flags(profile), TAXON_FIELDS, present=True)
 
 
 def missing_combinations(profile: DataFrame) -> DataFrame:
+    """How often each combination of missing taxon fields occurs among incomplete profiles."""
     return metrics.combinations(taxon_flags(profile), TAXON_FIELDS, present=False)
 
 
 def field_completeness(profile: DataFrame) -> DataFrame:
+    """Per taxon field, the profiles having and lacking it."""
     return metrics.field_completeness(taxon_flags(profile), TAXON_FIELDS, decimals=3)
 
 
@@ -238,6 +241,7 @@ def pivot_collection(collection: DataFrame, types: tuple[str, ...] = ("label", "
 
 
 def taxon_profile_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The taxon profile as a lazy plan, without writing a snapshot."""
     return taxon_profile(
         read_table(spark, tables_dir, "tcn_feed"),
         read_table(spark, tables_dir, "alias_feed"),
@@ -251,18 +255,22 @@ def taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def taxon_present_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each combination of present English fields occurs among taxon profiles."""
     return present_combinations(taxon_profile_frame(spark, tables_dir))
 
 
 def taxon_missing_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each combination of missing English fields occurs among taxon profiles."""
     return missing_combinations(taxon_profile_frame(spark, tables_dir))
 
 
 def taxon_field_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per English field, the taxon profiles having and lacking it."""
     return field_completeness(taxon_profile_frame(spark, tables_dir))
 
 
 def taxon_cohort_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed cohort as a share of the whole taxon class."""
     return cohort_coverage(
         read_table(spark, tables_dir, "tcn_feed"),
         read_table(spark, tables_dir, "alias_feed"),
@@ -271,18 +279,22 @@ def taxon_cohort_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def taxon_population_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per English field, the profiles having it as a share of the taxon class."""
     return population_coverage(taxon_profile_frame(spark, tables_dir), read_table(spark, tables_dir, "statements"))
 
 
 def whole_class_taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One English profile per taxon class member."""
     return whole_class_profile(Graph.from_dir(spark, tables_dir))
 
 
 def whole_class_taxon_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each combination of present English fields occurs in the whole taxon class."""
     return whole_class_combinations(whole_class_taxon_profile_job(spark, tables_dir))
 
 
 def taxon_term_collection_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The term collection as a lazy plan, without the export."""
     return term_collection(
         read_table(spark, tables_dir, "tcn_feed"),
         read_table(spark, tables_dir, "alias_feed"),
@@ -291,6 +303,7 @@ def taxon_term_collection_frame(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def pivot_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per collected entity with one text column per term type."""
     return pivot_collection(taxon_term_collection_frame(spark, tables_dir))
 
 

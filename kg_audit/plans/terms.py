@@ -81,30 +81,37 @@ def alias_strings(terms: DataFrame) -> DataFrame:
 
 
 def distinct_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct term rows without their row id, with the number of copies."""
     return distinct_terms(read_table(spark, tables_dir, "terms"))
 
 
 def empty_to_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The term table with empty strings turned into nulls."""
     return empty_to_null(read_table(spark, tables_dir, "terms"))
 
 
 def project_rename_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The term table in the short column form."""
     return short_form(read_table(spark, tables_dir, "terms"))
 
 
 def derive_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every term with its text length and a long-text flag."""
     return with_text_length(read_table(spark, tables_dir, "terms"))
 
 
 def null_placeholder_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English item labels, nulled where they are only an id placeholder."""
     return english_labels_without_placeholders(read_table(spark, tables_dir, "terms"))
 
 
 def alias_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and language, its distinct aliases joined into one text."""
     return alias_strings(read_table(spark, tables_dir, "terms"))
 
 
 def select_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English and Spanish item labels, descriptions and aliases."""
     return select_terms(read_table(spark, tables_dir, "terms")).select(
         "term_row_id",
         F.col("term_full_entity_id").alias("entity"),

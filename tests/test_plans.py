@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from support import data_root
 from kg_audit.plans import taxon
 from test_reference_sql import CASES
 
