@@ -278,3 +278,11 @@ def test_seed_sort_order_binary_or_unicode(spark):
     unicode = [r["taxon_common_name"] for r in sort_facts(facts, collation="UNICODE").orderBy("position").collect()]
     assert binary == ["Pipe", "pipe", None]
     assert unicode == ["pipe", "Pipe", None]
+
+
+def test_number_rows_over_many_partitions(spark):
+    from kg_audit.operators.order import number_rows
+
+    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("k"))
+    rows = number_rows(df, [F.col("k").desc()]).collect()
+    assert sorted((r["position"], r["k"]) for r in rows) == [(i + 1, 4999 - i) for i in range(5000)]
