@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,22 +18,13 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for job output: ``spark.checkpoint.dir``.
+    """The folder all executors share, for files that jobs write.
 
-    A local session without that setting gets a fresh folder of its own, which
-    also becomes its checkpoint folder; a cluster session without it is an error,
-    since files written to one machine's disk are lost with that machine.
+    ``spark.checkpoint.dir`` names it; a session without that setting uses its
+    warehouse folder, which every executor reaches too.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        return base.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    base = tempfile.mkdtemp(prefix="kg-audit-")
-    spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
