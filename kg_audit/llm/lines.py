@@ -68,14 +68,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Windows are counted first, with partial counts per task, and only those of
     repeated ones go on. No window's occurrences are ever gathered: the first
-    one is a minimum, and the others are found by a join that Spark can split.
+    one is a minimum, and the others are found by joins. The small sides of the
+    joins are stored, so that Spark can split a window that is very common.
     """
     seen = docs.select(row_key().alias("key"), "text").select("key.*", "text")
     seen = seen.mapInPandas(_windows, "id long, hash long, window long, start int, end int")
-    repeated = seen.groupBy("window").count().filter("count > 1").select("window")
-    again = store(seen.join(repeated, "window"), "repeated-windows")
+    repeated = store(seen.groupBy("window").count().filter("count > 1").select("window"), "repeated-windows")
+    again = store(seen.join(repeated, "window"), "window-places")
     place = F.struct("id", "hash", "start")
-    later = again.join(again.groupBy("window").agg(F.min(place).alias("first")), "window").filter(place > F.col("first"))
+    first = store(again.groupBy("window").agg(F.min(place).alias("first")), "first-places")
+    later = again.join(first, "window").filter(place > F.col("first"))
     positions = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end"))))
     return later.groupBy(F.struct("id", "hash").alias("key")).agg(positions.alias("lines"))
 

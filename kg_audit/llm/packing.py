@@ -100,7 +100,7 @@ def _pack(folder: str, size: int):
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                packer.add(doc_id, np.frombuffer(encode(text), np.uint16))
+                packer.add(doc_id, encode(text))
                 if len(packer.rows) >= ROWS_PER_BATCH:
                     yield rows()
         packer.close()

@@ -1,33 +1,17 @@
-"""Token ids of whole texts, with ids of frequent words kept between texts."""
+"""Token ids of whole texts."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
-from array import array
 from functools import cache
 
+import numpy as np
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 0  # id that closes every document
-KEPT_WORDS = 400_000  # per process, then the store starts anew
-BLANK_RUN = re.compile(r"\s\s")
-
-
-class _WordIds(dict):
-    """Ids of each word with the blank before it, as 16-bit numbers in bytes."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids = self[word] = array("H", self.encode(" " + word)).tobytes()
-        return ids
 
 
 class Encoder:
@@ -39,21 +23,10 @@ class Encoder:
         self.encode = tiktoken.Encoding(
             "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
-        self.words = _WordIds(self.encode)
-
-    def ids(self, text: str | None) -> bytes:
-        """The text's ids and the closing one, two bytes each in this machine's order.
 
-        No token crosses a single blank between words, so words are encoded one
-        by one; a text with runs of white space is encoded as a whole.
-        """
-        text = text or ""
-        if BLANK_RUN.search(text):
-            found = array("H", self.encode(text)).tobytes()
-        else:
-            first, *rest = text.split(" ")
-            found = array("H", self.encode(first)).tobytes() + b"".join(map(self.words.__getitem__, rest))
-        return found + array("H", [END_OF_TEXT]).tobytes()
+    def ids(self, text: str | None) -> np.ndarray:
+        """The text's ids and the closing one; a null text is empty."""
+        return np.array([*self.encode(text or ""), END_OF_TEXT], np.uint16)
 
 
 @cache
