@@ -24,7 +24,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
     result that several steps need is computed once.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -34,7 +34,7 @@ FIRST_FREQUENT = ENDINGS + 2
 CLASSES = FIRST_FREQUENT + FREQUENT_SHARE
 SEGMENT = 64  # tokens that training follows at a time
 SMOOTHING = 0.1
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 4_000_000
 END = b"\n"  # no word holds a line feed
 END_HASH = xxh64_intdigest(END) - (xxh64_intdigest(END) >> 63 << 64)  # as a signed number
 SEED = 3
