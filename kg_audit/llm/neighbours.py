@@ -177,7 +177,7 @@ def nearest_neighbours(
         F.pmod("vec_id", F.lit(parts)).alias("place"), F.lit(True).alias("is_row"), F.col("vec_id").alias("id"), same, F.col("embedding").alias("vector")
     ).union(
         short.select(
-            F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long"), F.lit(False), "vec_id", same, "embedding"
+            F.explode(F.expr(f"sequence(0L, {parts - 1}L)")), F.lit(False), "vec_id", same, "embedding"
         )
     )
     done = short.select(F.col("vec_id").alias("query_id")).distinct()
