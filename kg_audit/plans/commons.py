@@ -176,6 +176,11 @@ def combinations_by_depth(profile: DataFrame) -> DataFrame:
     return metrics.combinations(presence_flags(profile), COMMONS_FIELDS, decimals=2, order="depth")
 
 
+def missing_combinations(profile: DataFrame) -> DataFrame:
+    """Combinations of missing fields among incomplete commons profiles, most missing first, two decimals."""
+    return metrics.combinations(presence_flags(profile), COMMONS_FIELDS, present=False, decimals=2, order="depth")
+
+
 def field_signature(profile: DataFrame) -> DataFrame:
     """Per commons member with any field: the number and names of its present fields."""
     return metrics.field_signature(presence_flags(profile), "item", COMMONS_FIELDS)
@@ -245,6 +250,11 @@ def commons_combinations_by_depth_job(spark: SparkSession, tables_dir: str) -> D
     return combinations_by_depth(commons_profile_frame(spark, tables_dir))
 
 
+def commons_missing_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each combination of missing English fields occurs among commons members."""
+    return missing_combinations(commons_profile_frame(spark, tables_dir))
+
+
 def field_signature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commons member, the number and names of its present fields."""
     return field_signature(commons_profile_frame(spark, tables_dir))

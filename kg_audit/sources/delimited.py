@@ -45,7 +45,7 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = True, sort_by: Seque
     one header; without it every task writes a part file with its own header.
     ``sort_by`` orders the rows inside the file.
     """
-    out = _as_text(df)
+    out = df
     if single_file:
         out = out.repartition(1)
         if sort_by:
@@ -53,7 +53,8 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = True, sort_by: Seque
     elif sort_by:
         out = out.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by])
     (
-        out.write.mode("overwrite")
+        _as_text(out)
+        .write.mode("overwrite")
         .options(**_QUOTED_OPTIONS)
         .option("quoteAll", "false")
         .option("escapeQuotes", "true")
@@ -132,7 +133,7 @@ def file_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
     The header is the line that opens the file: it starts the file's first
     block and is the first row of its read task.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     first_of_task = F.monotonically_increasing_id() == F.spark_partition_id().cast("long") * F.lit(1 << 33)
     is_header = (F.input_file_block_start() == 0) & first_of_task & (F.col("value") == header)
     return lines.select(is_header.alias("is_header"), F.col("value").alias("line"))

@@ -9,7 +9,7 @@ day, so late rows within the delay are counted in their own day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kg_audit.session import fresh_path
@@ -23,12 +23,17 @@ def _day_rows(probes: DataFrame) -> DataFrame:
     return probes.filter(F.col("searched_at").isNotNull()).select("probe_id", "ui_language", "searched_at")
 
 
+def _utc_day(time: str) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(time, F.current_timezone()))
+
+
 def probe_daily_counts(probes: DataFrame) -> DataFrame:
     """Batch form: per UTC day and interface language, the number of distinct probe ids with a time."""
     return (
         _day_rows(probes)
         .dropDuplicates(["probe_id"])
-        .groupBy(F.to_date("searched_at").alias("day"), "ui_language")
+        .groupBy(_utc_day("searched_at").alias("day"), "ui_language")
         .agg(F.count(F.lit(1)).alias("probes"))
     )
 
@@ -38,7 +43,7 @@ def probe_daily_counts_stream(probes: DataFrame, delay: str = LATE_DELAY) -> Dat
     rows = _day_rows(probes).withWatermark("searched_at", delay).dropDuplicatesWithinWatermark(["probe_id"])
     return rows.groupBy(F.window("searched_at", "1 day").alias("w"), "ui_language").agg(
         F.count(F.lit(1)).alias("probes")
-    ).select(F.to_date(F.col("w.start")).alias("day"), "ui_language", "probes")
+    ).select(_utc_day("w.start").alias("day"), "ui_language", "probes")
 
 
 def run_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = LATE_DELAY) -> DataFrame:

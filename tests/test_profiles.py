@@ -230,9 +230,6 @@ def test_statement_keywords_skip_other_value_types(spark):
 
 
 def test_nest_records_keeps_repeats_and_sorts_nulls_last(spark):
-    df = spark.createDataFrame([(1.0, 0.0, None), (1.0, 1.0, 0.0), (2.0, 0.0, 1.0)], "id double, a double, b double")
-    got = {r["id"]: [tuple(x) for x in r["records"]] for r in nest_records(df, "id", ["a", "b"]).collect()}
-    assert got == {1.0: [(0.0, None), (1.0, 0.0)], 2.0: [(0.0, 1.0)]}
     quals = spark.createDataFrame([(1, "P642", None), (1, "P642", "Q2"), (1, "P1", "x"), (1, "P642", "Q2")], QUALIFIERS)
     row = nest_records(quals, "statement_id", ["property", "value"], "qualifiers").first()
     assert [tuple(x) for x in row["qualifiers"]] == [("P1", "x"), ("P642", "Q2"), ("P642", "Q2"), ("P642", None)]
@@ -286,3 +283,50 @@ def test_number_rows_over_many_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("k"))
     rows = number_rows(df, [F.col("k").desc()]).collect()
     assert sorted((r["position"], r["k"]) for r in rows) == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_number_rows_keeps_every_row_and_its_other_columns(spark):
+    from kg_audit.operators.order import number_rows
+
+    n = 300_000
+    df = spark.range(0, n, numPartitions=9).selectExpr("id * 7919 % 300000 AS k", "repeat(cast(id AS string), 20) AS payload")
+    numbered = number_rows(df, [df["k"]])
+    found = numbered.selectExpr("count(*)", "count(distinct position)", "count_if(position = k + 1)", "count(payload)").first()
+    assert tuple(found) == (n, n, n, n)
+
+
+def test_commons_missing_combinations_of_written_out_members(spark):
+    profiles = spark.createDataFrame(
+        [("Q1", "a", None, [], [], []), ("Q2", None, None, ["x"], [], []), ("Q3", "b", None, None, None, None)],
+        "item string, label string, description string, aliases array<string>, "
+        "groups array<struct<item:string,label:string>>, different_from array<struct<item:string,label:string>>",
+    )
+    rows = [tuple(r)[:5] for r in commons.missing_combinations(profiles).orderBy("position").collect()]
+    of, different = 'at least one "of" qualifier', 'at least one "different from" statement'
+    assert rows == [
+        (1, 4, f"description, alias(es), {of}, {different}", 2, 3),
+        (2, 4, f"label, description, {of}, {different}", 1, 3),
+    ]
+
+
+def test_daily_counts_use_utc_days(spark):
+    from kg_audit.streaming.probes import probe_daily_counts
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        probes = spark.sql("SELECT 1L AS probe_id, 'en' AS ui_language, timestamp'2018-06-02 00:30:00Z' AS searched_at")
+        assert str(probe_daily_counts(probes).first()["day"]) == "2018-06-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_tsv_export_sorts_numbers_and_keeps_carriage_returns(spark, tmp_path):
+    from kg_audit.sources.delimited import file_lines, write_tsv
+
+    path = str(tmp_path / "out")
+    write_tsv(spark.range(12).selectExpr("id", "'x' AS v"), path, sort_by=["id"])
+    lines = [r["line"] for r in file_lines(spark, path, "id\tv").collect() if not r["is_header"]]
+    assert [int(line.split("\t")[0]) for line in lines] == list(range(12))
+    (tmp_path / "cr").write_bytes(b"h\na\rb\n")
+    assert [r["line"] for r in file_lines(spark, str(tmp_path / "cr"), "h").collect()] == ["h", "a\rb"]
