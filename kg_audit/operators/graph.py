@@ -8,7 +8,7 @@ conditions into the Parquet scans.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +104,15 @@ def item_terms(
     )
 
 
+def term_flags(terms: DataFrame, entities: DataFrame, language: str, flags: Mapping[str, str]) -> DataFrame:
+    """Per entity of ``entities`` with terms in ``language``: one Boolean per term type, named by ``flags``.
+
+    Terms of other entities go before the grouping, and no text is gathered.
+    """
+    found = item_terms(terms, language, types=list(flags)).join(entities.select("entity"), "entity", "left_semi")
+    return found.groupBy("entity").agg(*[F.bool_or(F.col("term_type") == t).alias(flag) for t, flag in flags.items()])
+
+
 def label_rows(terms: DataFrame, language: str = "en") -> DataFrame:
     """``(entity, text)`` of the non-empty item labels in one language, repeats kept."""
     return item_terms(terms, language, types=["label"]).select("entity", "text")

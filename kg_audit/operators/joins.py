@@ -18,12 +18,16 @@ def join_terms(keys: DataFrame, terms: DataFrame, language: str = "en", entity_t
     """Left-join entity keys with their terms in one language, keeping keys that have none.
 
     The term conditions apply before the join, so a key with terms only in
-    other languages still keeps its one null row.
+    other languages still keeps its one null row. An inner join and an anti
+    join do the work of the left join, because adaptive execution can split an
+    inner join on the side of the terms, where one entity may hold very many.
     """
     matching = terms.filter(
         (F.col("term_entity_type") == entity_type) & (F.col("term_language") == language)
     ).select(F.col("term_full_entity_id").alias("entity"), "term_row_id", "term_type", "term_text")
-    return keys.select("entity").join(matching, "entity", "left")
+    keys = keys.select("entity")
+    lonely = keys.join(matching, "entity", "left_anti")
+    return keys.join(matching, "entity").unionByName(lonely, allowMissingColumns=True)
 
 
 def join_key_union(frames: dict[str, DataFrame], key: str = "entity") -> DataFrame:

@@ -129,19 +129,26 @@ def field_rates(
     flags: DataFrame, fields: Fields, sections: Sequence[str], decimals: int = 1
 ) -> DataFrame:
     """Per field in declared order: ``(position, field, section, n, total, share, prop)``."""
-    aggs = [F.count_if(F.col(flag)).alias(f"__p{i}") for i, (flag, _) in enumerate(fields)]
-    totals = flags.agg(F.count(F.lit(1)).alias("total"), *aggs)
+    counts = flags.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(F.col(flag)).alias(flag) for flag, _ in fields])
+    return rates_of_counts(counts, fields, sections, decimals)
+
+
+def rates_of_counts(
+    counts: DataFrame, fields: Fields, sections: Sequence[str], decimals: int = 1, keys: Sequence[str] = ()
+) -> DataFrame:
+    """One row per field and row of ``counts``, which holds ``total`` and, under each flag's name, a count."""
     rows = [
         F.struct(
             F.lit(i + 1).alias("position"),
             F.lit(name).alias("field"),
             F.lit(section).alias("section"),
-            F.col(f"__p{i}").alias("n"),
+            F.col(flag).alias("n"),
             F.col("total").alias("total"),
         )
-        for i, ((_, name), section) in enumerate(zip(fields, sections, strict=True))
+        for i, ((flag, name), section) in enumerate(zip(fields, sections, strict=True))
     ]
-    return totals.select(_long_rows(rows)).select(
+    return counts.select(*keys, _long_rows(rows)).select(
+        *keys,
         "position",
         "field",
         "section",

@@ -18,6 +18,7 @@ from kg_audit.operators import metrics
 from kg_audit.operators.graph import (
     instances_of,
     item_terms,
+    term_flags,
     label_rows,
     labels_for,
     property_values,
@@ -73,9 +74,9 @@ def _records(pairs: DataFrame, id_labels: DataFrame, alias: str) -> DataFrame:
     return labelled.groupBy("entity").agg(F.array_sort(F.collect_list(record)).alias(alias))
 
 
-def text_facets(terms: DataFrame, language: str = "en") -> DataFrame:
-    """Per item: smallest label, smallest description and sorted distinct aliases in ``language``."""
-    en = item_terms(terms, language, types=["label", "description", "alias"])
+def text_facets(terms: DataFrame, items: DataFrame, language: str = "en") -> DataFrame:
+    """Per item of ``items``: smallest label, smallest description and sorted distinct aliases in ``language``."""
+    en = item_terms(terms, language, types=["label", "description", "alias"]).join(items, "entity", "left_semi")
 
     def of(kind: str) -> Column:
         return F.when(F.col("term_type") == kind, F.col("text"))
@@ -87,10 +88,17 @@ def text_facets(terms: DataFrame, language: str = "en") -> DataFrame:
     )
 
 
-def commons_profile(graph: Graph, class_id: str = COMMONS_CLASS, language: str = "en") -> DataFrame:
-    """``(item, label, description, aliases, groups, different_from)``, one row per class member."""
+def commons_profile(
+    graph: Graph, class_id: str = COMMONS_CLASS, language: str = "en", only: DataFrame | None = None
+) -> DataFrame:
+    """``(item, label, description, aliases, groups, different_from)``, one row per class member.
+
+    ``only (entity)`` restricts the members before anything is read for them.
+    """
     members = instances_of(graph.statements, class_id)
-    texts = text_facets(graph.terms, language)
+    if only is not None:
+        members = members.join(only, "entity", "left_semi")
+    texts = text_facets(graph.terms, members, language)
     groups, targets = related(graph, members)
     id_labels = related_labels(groups, targets, label_rows(graph.terms, language))
     return (
@@ -112,11 +120,11 @@ def commons_facts(graph: Graph, class_id: str = COMMONS_CLASS, language: str = "
     """The flat table: one row per member, description, group and target, with labels and joined aliases.
 
     A facet without values contributes one null, so every member has a row.
-    One aggregate over the English terms gives every item's smallest label,
-    its descriptions and its aliases; it labels the related ids as well.
+    One aggregate over the members' terms gives their smallest labels, their
+    descriptions and their aliases.
     """
     members = instances_of(graph.statements, class_id)
-    en = item_terms(graph.terms, language, types=["label", "description", "alias"])
+    en = item_terms(graph.terms, language, types=["label", "description", "alias"]).join(members, "entity", "left_semi")
 
     def of(kind: str) -> Column:
         return F.when(F.col("term_type") == kind, F.col("text"))
@@ -154,6 +162,31 @@ def commons_facts(graph: Graph, class_id: str = COMMONS_CLASS, language: str = "
     )
 
 
+def member_flags(graph: Graph, class_id: str = COMMONS_CLASS, language: str = "en") -> DataFrame:
+    """The presence flags of every class member, straight from the tables.
+
+    The same rows as ``presence_flags(commons_profile(graph))``, but no text,
+    list or label is gathered only to see whether there is one.
+    """
+    members = instances_of(graph.statements, class_id)
+    texts = term_flags(
+        graph.terms, members, language, {"label": "has_label", "description": "has_description", "alias": "has_aliases"}
+    )
+    of = graph.qualifiers.filter((F.col("property") == OF_QUALIFIER) & F.col("value").isNotNull())
+    grouped = graph.statements.filter(F.col("property") == INSTANCE_OF).join(of, "statement_id", "left_semi")
+    different = graph.statements.filter((F.col("property") == DIFFERENT_FROM) & F.col("is_best") & F.col("value").isNotNull())
+
+    def having(claims: DataFrame, flag: str) -> DataFrame:
+        return claims.select(F.col("subject").alias("entity")).distinct().withColumn(flag, F.lit(True))
+
+    return (
+        members.join(texts, "entity", "left")
+        .join(having(grouped, "has_group"), "entity", "left")
+        .join(having(different, "has_different_from"), "entity", "left")
+        .select(F.col("entity").alias("item"), *[F.coalesce(flag, F.lit(False)).alias(flag) for flag, _ in COMMONS_FIELDS])
+    )
+
+
 def presence_flags(profile: DataFrame) -> DataFrame:
     """Five never-null flags per member; null, empty and all-null lists count as absent."""
     return profile.select(
@@ -166,29 +199,55 @@ def presence_flags(profile: DataFrame) -> DataFrame:
     )
 
 
-def field_rates(profile: DataFrame) -> DataFrame:
-    """Per commons field in declared order: the share of profiles having it, one decimal."""
-    return metrics.field_rates(presence_flags(profile), COMMONS_FIELDS, COMMONS_SECTIONS, decimals=1)
+def field_rates(flags: DataFrame) -> DataFrame:
+    """Per commons field in declared order: the share of members having it, one decimal."""
+    return metrics.field_rates(flags, COMMONS_FIELDS, COMMONS_SECTIONS, decimals=1)
 
 
-def combinations_by_depth(profile: DataFrame) -> DataFrame:
-    """Present-field combinations of commons profiles, deepest first, two decimals."""
-    return metrics.combinations(presence_flags(profile), COMMONS_FIELDS, decimals=2, order="depth")
+def language_field_rates(graph: Graph, class_id: str = COMMONS_CLASS) -> DataFrame:
+    """``field_rates`` for every language in which a class member has a term.
 
+    Terms are reduced to one row of flags per language and member, then to one
+    row per language; the two statement fields are the same in all languages.
+    """
+    members = instances_of(graph.statements, class_id)
+    filled = F.coalesce(F.col("term_text") != "", F.lit(False))
+    kinds = {"label": "has_label", "description": "has_description", "alias": "has_aliases"}
+    per_member = (
+        graph.terms.filter(F.col("term_entity_type") == "item")
+        .select(F.col("term_full_entity_id").alias("entity"), F.col("term_language").alias("language"), "term_type", filled.alias("filled"))
+        .join(members, "entity", "left_semi")
+        .groupBy("language", "entity")
+        .agg(*[F.bool_or((F.col("term_type") == kind) & F.col("filled")).alias(flag) for kind, flag in kinds.items()])
+    )
+    whole = member_flags(graph, class_id).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("total"), *[F.count_if(flag).alias(flag) for flag in ("has_group", "has_different_from")]
+        )
+    ).scalar()
+    counts = per_member.groupBy("language").agg(*[F.count_if(flag).alias(flag) for flag in kinds.values()])
+    counts = counts.withColumn("whole", whole).select("language", *kinds.values(), "whole.*")
+    return metrics.rates_of_counts(counts, COMMONS_FIELDS, COMMONS_SECTIONS, decimals=1, keys=["language"])
+
+
+def combinations_by_depth(flags: DataFrame) -> DataFrame:
+    """Present-field combinations of commons members, deepest first, two decimals."""
+    return metrics.combinations(flags, COMMONS_FIELDS, decimals=2, order="depth")
 
-def missing_combinations(profile: DataFrame) -> DataFrame:
-    """Combinations of missing fields among incomplete commons profiles, most missing first, two decimals."""
-    return metrics.combinations(presence_flags(profile), COMMONS_FIELDS, present=False, decimals=2, order="depth")
 
+def missing_combinations(flags: DataFrame) -> DataFrame:
+    """Combinations of missing fields among incomplete commons members, most missing first, two decimals."""
+    return metrics.combinations(flags, COMMONS_FIELDS, present=False, decimals=2, order="depth")
 
-def field_signature(profile: DataFrame) -> DataFrame:
+
+def field_signature(flags: DataFrame) -> DataFrame:
     """Per commons member with any field: the number and names of its present fields."""
-    return metrics.field_signature(presence_flags(profile), "item", COMMONS_FIELDS)
+    return metrics.field_signature(flags, "item", COMMONS_FIELDS)
 
 
-def unpivot_flags(profile: DataFrame) -> DataFrame:
+def unpivot_flags(flags: DataFrame) -> DataFrame:
     """Five ``(item, has, val)`` rows per member, ``has`` being the field's display name."""
-    wide = presence_flags(profile).select(
+    wide = flags.select(
         "item", *[F.col(flag).alias(name) for flag, name in COMMONS_FIELDS]
     )
     values = [F.col(f"`{name}`") for _, name in COMMONS_FIELDS]
@@ -237,32 +296,37 @@ def commons_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commons_presence_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five presence flags per commons member."""
-    return presence_flags(commons_profile_frame(spark, tables_dir))
+    return member_flags(Graph.from_dir(spark, tables_dir))
+
+
+def commons_language_field_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every language, the share of commons members having each field."""
+    return language_field_rates(Graph.from_dir(spark, tables_dir))
 
 
 def commons_field_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commons field, the share of members having it."""
-    return field_rates(commons_profile_frame(spark, tables_dir))
+    return field_rates(commons_presence_flags_job(spark, tables_dir))
 
 
 def commons_combinations_by_depth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each combination of present commons fields occurs, by depth."""
-    return combinations_by_depth(commons_profile_frame(spark, tables_dir))
+    return combinations_by_depth(commons_presence_flags_job(spark, tables_dir))
 
 
 def commons_missing_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each combination of missing English fields occurs among commons members."""
-    return missing_combinations(commons_profile_frame(spark, tables_dir))
+    return missing_combinations(commons_presence_flags_job(spark, tables_dir))
 
 
 def field_signature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commons member, the number and names of its present fields."""
-    return field_signature(commons_profile_frame(spark, tables_dir))
+    return field_signature(commons_presence_flags_job(spark, tables_dir))
 
 
 def unpivot_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The commons presence flags as a long (item, field, value) table."""
-    return unpivot_flags(commons_profile_frame(spark, tables_dir))
+    return unpivot_flags(commons_presence_flags_job(spark, tables_dir))
 
 
 def unnest_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,3 +458,21 @@ LEFT JOIN labels lg ON lg.entity = g.item
 LEFT JOIN tgt t ON t.entity = m.entity
 LEFT JOIN labels lt ON lt.entity = t.item
 LEFT JOIN al ON al.entity = m.entity"""
+
+COMMONS_LANGUAGE_FIELD_RATES_SQL = f"""WITH {COMMONS_CTES_SQL},
+spoken AS (
+  SELECT DISTINCT term_language AS language, term_full_entity_id AS entity,
+    CASE WHEN term_text <> '' THEN term_type END AS kind
+  FROM terms WHERE term_entity_type = 'item' AND term_full_entity_id IN (SELECT entity FROM members)
+),
+counts AS (
+  SELECT language, count(*) FILTER (WHERE kind = 'label') AS has_label, count(*) FILTER (WHERE kind = 'description') AS has_description,
+    count(*) FILTER (WHERE kind = 'alias') AS has_aliases, (SELECT count(*) FROM flags WHERE has_group) AS has_group,
+    (SELECT count(*) FROM flags WHERE has_different_from) AS has_different_from, (SELECT count(*) FROM flags) AS total
+  FROM spoken GROUP BY language
+)
+{" UNION ALL ".join(
+    f"SELECT language, {i} AS position, '{name}' AS field, '{section}' AS section, {flag} AS n, total, "
+    f"{share_sql(flag, 'total')} AS share, {percent_text_sql(flag, 'total', 1)} AS prop FROM counts"
+    for i, ((flag, name), section) in enumerate(zip(COMMONS_FIELDS, COMMONS_SECTIONS), 1)
+)}"""

@@ -74,18 +74,18 @@ def split_feed_aliases(alias_feed_raw: DataFrame) -> DataFrame:
 # -- jobs reading the tables from a directory -------------------------------------------------
 
 
-def taxon_common_name_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The common-name feed of all taxon members, also exported as a quoted tab-separated file."""
+def taxon_common_name_feed_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The common-name feed of all taxon members, also exported to ``target`` as quoted tab-separated part files."""
     feed = materialize(spark, common_name_feed(read_table(spark, tables_dir, "statements")), fresh_path(spark, "feed"))
-    write_tsv(feed, fresh_path(spark, "taxon-common-names"))
+    write_tsv(feed, target or fresh_path(spark, "taxon-common-names"), single_file=False)
     return feed
 
 
-def taxon_alias_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alias feed of all taxon members, also exported as a quoted tab-separated file."""
+def taxon_alias_feed_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The alias feed of all taxon members, also exported to ``target`` as quoted tab-separated part files."""
     feed = alias_feed(read_table(spark, tables_dir, "statements"), read_table(spark, tables_dir, "terms"))
     feed = materialize(spark, feed, fresh_path(spark, "feed"))
-    write_tsv(feed, fresh_path(spark, "taxon-aliases"))
+    write_tsv(feed, target or fresh_path(spark, "taxon-aliases"), single_file=False)
     return feed
 
 

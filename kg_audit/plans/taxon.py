@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kg_audit.functions.arrays import empty_if_null
 from kg_audit.functions.numbers import percent_text_sql, share_sql
 from kg_audit.operators import metrics
-from kg_audit.operators.graph import instances_of, item_terms, property_values
+from kg_audit.operators.graph import instances_of, item_terms, property_values, term_flags
 from kg_audit.session import fresh_path
 from kg_audit.sources.feeds import CLEAN_FEEDS_SQL, clean_feed
 from kg_audit.sources.snapshot import snapshot
@@ -40,13 +40,13 @@ def _joined_or_null(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, F.array_join(arr, SEP))
 
 
-def english_term_facets(terms: DataFrame, language: str = "en") -> DataFrame:
-    """Per item with terms in ``language``: joined label and description texts and sorted aliases.
+def english_term_facets(terms: DataFrame, items: DataFrame, language: str = "en") -> DataFrame:
+    """Per item of ``items`` with terms in ``language``: joined label and description texts and sorted aliases.
 
     ``collect_set`` deduplicates map-side, so repeated term rows and hot
     entities are collapsed before the shuffle.
     """
-    en = item_terms(terms, language, types=["label", "description", "alias"])
+    en = item_terms(terms, language, types=["label", "description", "alias"]).join(items, "entity", "left_semi")
 
     def texts(kind: str) -> Column:
         return F.array_sort(F.collect_set(F.when(F.col("term_type") == kind, F.col("text"))))
@@ -69,23 +69,31 @@ def feed_values(feed: DataFrame, value_col: str, alias: str) -> DataFrame:
     return feed.groupBy("entity").agg(F.array_sort(F.collect_set(value_col)).alias(alias))
 
 
-def cohort_feeds(tcn_feed: DataFrame, alias_feed: DataFrame) -> DataFrame:
+def cohort_feeds(tcn_feed: DataFrame, alias_feed: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """``(entity, aliases, common_names)`` for every entity of either raw feed.
 
     A list is null where the entity is absent from that feed and empty where
-    all its values were missing.
+    all its values were missing. ``only (entity)`` restricts the entities first.
     """
-    aliases = feed_values(clean_feed(alias_feed, "alias"), "alias", "aliases")
-    names = feed_values(clean_feed(tcn_feed, "taxon_common_name"), "taxon_common_name", "common_names")
-    return aliases.join(names, "entity", "full")
+
+    def values(feed: DataFrame, column: str, alias: str) -> DataFrame:
+        cleaned = clean_feed(feed, column)
+        return feed_values(cleaned if only is None else cleaned.join(only, "entity", "left_semi"), column, alias)
+
+    return values(alias_feed, "alias", "aliases").join(
+        values(tcn_feed, "taxon_common_name", "common_names"), "entity", "full"
+    )
 
 
 def taxon_profile(
-    tcn_feed: DataFrame, alias_feed: DataFrame, terms: DataFrame, language: str = "en"
+    tcn_feed: DataFrame, alias_feed: DataFrame, terms: DataFrame, language: str = "en", only: DataFrame | None = None
 ) -> DataFrame:
-    """One profile per feed entity: label, description, aliases, common_names, term_aliases."""
-    feeds = cohort_feeds(tcn_feed, alias_feed)
-    facets = english_term_facets(terms, language)
+    """One profile per feed entity: label, description, aliases, common_names, term_aliases.
+
+    ``only (entity)`` restricts the entities before their terms are read.
+    """
+    feeds = cohort_feeds(tcn_feed, alias_feed, only)
+    facets = english_term_facets(terms, cohort_entities(tcn_feed, alias_feed) if only is None else only, language)
     return feeds.join(facets, "entity", "left").select(
         "entity",
         "label",
@@ -96,6 +104,36 @@ def taxon_profile(
     )
 
 
+def cohort_flags(tcn_feed: DataFrame, alias_feed: DataFrame, terms: DataFrame, language: str = "en") -> DataFrame:
+    """``taxon_flags`` of the feed cohort, straight from the tables: no text is gathered to see whether there is one."""
+
+    def given(feed: DataFrame, column: str, flag: str) -> DataFrame:
+        return clean_feed(feed, column).groupBy("entity").agg(F.bool_or(F.col(column).isNotNull()).alias(flag))
+
+    feeds = given(alias_feed, "alias", "has_aliases").join(
+        given(tcn_feed, "taxon_common_name", "has_common_names"), "entity", "full"
+    )
+    kinds = {"label": "has_label", "description": "has_description"}
+    return _never_null(feeds.join(term_flags(terms, cohort_entities(tcn_feed, alias_feed), language, kinds), "entity", "left"))
+
+
+def whole_class_flags(graph: Graph, class_id: str = TAXON_CLASS, language: str = "en") -> DataFrame:
+    """``taxon_flags`` of every class member, straight from the tables."""
+    members = instances_of(graph.statements, class_id)
+    kinds = {"label": "has_label", "description": "has_description", "alias": "has_aliases"}
+    named = graph.statements.filter(
+        (F.col("property") == TAXON_COMMON_NAME) & F.col("is_best") & (F.col("language") == language) & F.col("value").isNotNull()
+    )
+    named = named.select(F.col("subject").alias("entity")).distinct().withColumn("has_common_names", F.lit(True))
+    return _never_null(
+        members.join(term_flags(graph.terms, members, language, kinds), "entity", "left").join(named, "entity", "left")
+    )
+
+
+def _never_null(flags: DataFrame) -> DataFrame:
+    return flags.select("entity", *[F.coalesce(flag, F.lit(False)).alias(flag) for flag, _ in TAXON_FIELDS])
+
+
 def taxon_flags(profile: DataFrame, key: str = "entity") -> DataFrame:
     """The four taxon presence flags per profile; term-table aliases are not used."""
     return profile.select(
@@ -107,19 +145,19 @@ def taxon_flags(profile: DataFrame, key: str = "entity") -> DataFrame:
     )
 
 
-def present_combinations(profile: DataFrame) -> DataFrame:
+def present_combinations(flags: DataFrame) -> DataFrame:
     """How often each combination of present taxon fields occurs."""
-    return metrics.combinations(taxon_flags(profile), TAXON_FIELDS, present=True)
+    return metrics.combinations(flags, TAXON_FIELDS, present=True)
 
 
-def missing_combinations(profile: DataFrame) -> DataFrame:
+def missing_combinations(flags: DataFrame) -> DataFrame:
     """How often each combination of missing taxon fields occurs among incomplete profiles."""
-    return metrics.combinations(taxon_flags(profile), TAXON_FIELDS, present=False)
+    return metrics.combinations(flags, TAXON_FIELDS, present=False)
 
 
-def field_completeness(profile: DataFrame) -> DataFrame:
+def field_completeness(flags: DataFrame) -> DataFrame:
     """Per taxon field, the profiles having and lacking it."""
-    return metrics.field_completeness(taxon_flags(profile), TAXON_FIELDS, decimals=3)
+    return metrics.field_completeness(flags, TAXON_FIELDS, decimals=3)
 
 
 def cohort_entities(tcn_feed: DataFrame, alias_feed: DataFrame) -> DataFrame:
@@ -136,15 +174,15 @@ def cohort_coverage(tcn_feed: DataFrame, alias_feed: DataFrame, statements: Data
     )
 
 
-def population_coverage(profile: DataFrame, statements: DataFrame, class_id: str = TAXON_CLASS) -> DataFrame:
+def population_coverage(flags: DataFrame, statements: DataFrame, class_id: str = TAXON_CLASS) -> DataFrame:
     """Per field: profiles having it as a share of the whole class."""
-    return metrics.population_coverage(taxon_flags(profile), TAXON_FIELDS, instances_of(statements, class_id))
+    return metrics.population_coverage(flags, TAXON_FIELDS, instances_of(statements, class_id))
 
 
 def whole_class_profile(graph: Graph, class_id: str = TAXON_CLASS, language: str = "en") -> DataFrame:
     """One profile per class member: label, description, aliases and statement common names."""
     members = instances_of(graph.statements, class_id)
-    facets = english_term_facets(graph.terms, language)
+    facets = english_term_facets(graph.terms, members, language)
     names = (
         property_values(graph.statements, TAXON_COMMON_NAME, [language])
         .groupBy("entity")
@@ -163,9 +201,9 @@ def whole_class_profile(graph: Graph, class_id: str = TAXON_CLASS, language: str
     )
 
 
-def whole_class_combinations(profile: DataFrame) -> DataFrame:
+def whole_class_combinations(flags: DataFrame) -> DataFrame:
     """Present-field combinations over all members; members with none form the ``''`` row."""
-    return metrics.combinations(taxon_flags(profile), TAXON_FIELDS, present=True, include_empty=True)
+    return metrics.combinations(flags, TAXON_FIELDS, present=True, include_empty=True)
 
 
 # -- feeds exported from the graph ------------------------------------------------------------
@@ -249,6 +287,15 @@ def taxon_profile_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cohort_flags_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The presence flags of the feed cohort as a lazy plan."""
+    return cohort_flags(
+        read_table(spark, tables_dir, "tcn_feed"),
+        read_table(spark, tables_dir, "alias_feed"),
+        read_table(spark, tables_dir, "terms"),
+    )
+
+
 def taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The taxon profile, saved as a compressed snapshot and read back."""
     return snapshot(spark, taxon_profile_frame(spark, tables_dir), fresh_path(spark, "taxon-profile"))
@@ -256,17 +303,17 @@ def taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taxon_present_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each combination of present English fields occurs among taxon profiles."""
-    return present_combinations(taxon_profile_frame(spark, tables_dir))
+    return present_combinations(cohort_flags_frame(spark, tables_dir))
 
 
 def taxon_missing_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each combination of missing English fields occurs among taxon profiles."""
-    return missing_combinations(taxon_profile_frame(spark, tables_dir))
+    return missing_combinations(cohort_flags_frame(spark, tables_dir))
 
 
 def taxon_field_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per English field, the taxon profiles having and lacking it."""
-    return field_completeness(taxon_profile_frame(spark, tables_dir))
+    return field_completeness(cohort_flags_frame(spark, tables_dir))
 
 
 def taxon_cohort_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +327,7 @@ def taxon_cohort_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def taxon_population_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per English field, the profiles having it as a share of the taxon class."""
-    return population_coverage(taxon_profile_frame(spark, tables_dir), read_table(spark, tables_dir, "statements"))
+    return population_coverage(cohort_flags_frame(spark, tables_dir), read_table(spark, tables_dir, "statements"))
 
 
 def whole_class_taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +337,7 @@ def whole_class_taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def whole_class_taxon_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each combination of present English fields occurs in the whole taxon class."""
-    return whole_class_combinations(whole_class_taxon_profile_job(spark, tables_dir))
+    return whole_class_combinations(whole_class_flags(Graph.from_dir(spark, tables_dir)))
 
 
 def taxon_term_collection_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kg_audit.functions.text import blank_to_null, null_placeholder_label
 from kg_audit.operators.graph import select_terms
+from kg_audit.session import fresh_path
+from kg_audit.sources.catalog import publish_files
 from kg_audit.tables import read_table
 
 # Texts longer than this many code points count as long.
 LONG_TEXT = 250
 
+LANGUAGE_TABLE = "terms_by_language"
+TERM_COMMENTS = {
+    "term_row_id": "Row key",
+    "term_entity_id": "Number of the entity, without its letter",
+    "term_full_entity_id": "Id of the entity: Q and a number for items, P and a number for properties",
+    "term_entity_type": "item or property",
+    "term_language": "Language code, exactly as entered",
+    "term_type": "label, description or alias",
+    "term_text": "The term",
+    "term_search_key": "The term as searches compare it",
+    "term_weight": "Weight in search results",
+    "language_part": "Partition: code- and the language code",
+}
+
 
 def distinct_terms(terms: DataFrame) -> DataFrame:
     """Term rows without their row id, one per distinct combination, with the number of copies."""
@@ -77,9 +93,36 @@ def alias_strings(terms: DataFrame) -> DataFrame:
     )
 
 
+def language_part(language: Column) -> Column:
+    """The partition of ``term_language_table`` that holds a language's rows.
+
+    A catalog reads an empty partition value back as null, so every value has a prefix.
+    """
+    return F.concat(F.lit("code-"), language)
+
+
+def term_language_table(spark: SparkSession, terms: DataFrame, name: str, target: str) -> DataFrame:
+    """Publish ``terms`` as the commented external table ``name``, with one partition per language.
+
+    Filter on ``language_part`` to read one language only; ``term_language``
+    keeps the exact code. Each run writes a new folder under ``target`` and
+    then points the table at it; the files outlive the table.
+    """
+    parted = terms.withColumn("language_part", language_part(F.col("term_language")))
+    return publish_files(
+        spark, parted, name, target, comments=TERM_COMMENTS, table_comment="Terms of all entities by language", partition_by="language_part"
+    )
+
+
 # -- jobs reading the tables from a directory -------------------------------------------------
 
 
+def term_language_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The terms as read back from an external table partitioned by language."""
+    terms = read_table(spark, tables_dir, "terms")
+    return term_language_table(spark, terms, LANGUAGE_TABLE, fresh_path(spark, LANGUAGE_TABLE)).select(*terms.columns)
+
+
 def distinct_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct term rows without their row id, with the number of copies."""
     return distinct_terms(read_table(spark, tables_dir, "terms"))
@@ -157,3 +200,5 @@ GROUP BY term_full_entity_id, term_language"""
 SELECT_TERMS_SQL = """
 SELECT term_row_id, term_full_entity_id AS entity, term_language AS language, term_type, term_text FROM terms
 WHERE term_entity_type = 'item' AND term_type IN ('label', 'description', 'alias') AND term_language IN ('en', 'es')"""
+
+TERM_LANGUAGE_TABLE_SQL = "FROM terms"

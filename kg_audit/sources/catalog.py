@@ -32,13 +32,15 @@ def register_external(
     fmt: str = "parquet",
     comments: dict[str, str] | None = None,
     table_comment: str | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Drop and recreate a commented table over existing files at ``location``; returns the table."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     comment = ""
     if table_comment:
         comment = " COMMENT '" + table_comment.replace("'", "\\'") + "'"
-    spark.sql(f"CREATE TABLE {name} ({_ddl(schema, comments)}) USING {fmt}{comment} LOCATION '{location}'")
+    parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({_ddl(schema, comments)}) USING {fmt}{parts}{comment} LOCATION '{location}'")
     return repair_table(spark, name)
 
 
@@ -65,11 +67,19 @@ def publish_files(
     fmt: str = "parquet",
     comments: dict[str, str] | None = None,
     table_comment: str | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` into a new run folder under ``target`` and point the external table ``name`` at it."""
+    """Write ``df`` into a new run folder under ``target`` and point the external table ``name`` at it.
+
+    With ``partition_by``, rows of one value are brought together first, so a
+    value has few files; adaptive execution still splits one that is very common.
+    """
     folder = new_run_folder(target)
-    df.write.mode("overwrite").format(fmt).save(folder)
-    return register_external(spark, name, df.schema, folder, fmt, comments, table_comment)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).format(fmt).save(folder)
+    else:
+        df.write.format(fmt).save(folder)
+    return register_external(spark, name, df.schema, folder, fmt, comments, table_comment, partition_by)
 
 
 def avro_available(spark: SparkSession) -> bool:

@@ -89,6 +89,7 @@ INSTANCE_OF = "P31"
 TAXON_COMMON_NAME = "P1843"
 DIFFERENT_FROM = "P1889"
 OF_QUALIFIER = "P642"
+PARENT_TAXON = "P9003"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from support import data_root
-from kg_audit.plans import taxon
+from kg_audit.plans import commons, taxon
 from test_reference_sql import CASES
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -25,6 +25,12 @@ def test_plan_stays_in_the_jvm_without_pairwise_joins(spark, name):
         assert node not in text, f"{name} plans {node}"
 
 
+def test_flag_metrics_gather_no_lists(spark):
+    for job in (taxon.taxon_present_combinations_job, taxon.whole_class_taxon_combinations_job, commons.commons_field_rates_job):
+        text = plan_text(job(spark, os.path.join(data_root(), "sf0.001")))
+        assert "collect_set" not in text and "collect_list" not in text
+
+
 def formatted_plan(spark, df) -> str:
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     return df._jdf.queryExecution().explainString(mode)

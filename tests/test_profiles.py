@@ -120,9 +120,11 @@ def test_taxon_profile_keeps_case_accents_and_real_na(spark, taxon_inputs):
 def test_taxon_metrics_agree_with_each_other(spark, taxon_inputs):
     tcn, aliases, terms = taxon_inputs
     profile = taxon.taxon_profile(tcn, aliases, terms)
-    present = taxon.present_combinations(profile).collect()
-    missing = taxon.missing_combinations(profile).collect()
-    complete = {r["field"]: r for r in taxon.field_completeness(profile).collect()}
+    flags = taxon.taxon_flags(profile)
+    assert sorted_rows(taxon.cohort_flags(tcn, aliases, terms)) == sorted_rows(flags)
+    present = taxon.present_combinations(flags).collect()
+    missing = taxon.missing_combinations(flags).collect()
+    complete = {r["field"]: r for r in taxon.field_completeness(flags).collect()}
     n = profile.count()
     for r in complete.values():
         assert r["present"] + r["missing"] == r["total"] == n
@@ -137,7 +139,7 @@ def test_taxon_metrics_agree_with_each_other(spark, taxon_inputs):
 def test_field_completeness_of_an_empty_cohort(spark, taxon_inputs):
     tcn, aliases, terms = taxon_inputs
     empty = taxon.taxon_profile(tcn.limit(0), aliases.limit(0), terms)
-    rows = taxon.field_completeness(empty).collect()
+    rows = taxon.field_completeness(taxon.taxon_flags(empty)).collect()
     assert len(rows) == 4
     assert all(r["present"] == 0 and r["missing"] == 0 and r["total"] == 0 for r in rows)
     assert all(r["present_share"] is None and r["present_prop"] is None for r in rows)
@@ -199,7 +201,8 @@ def test_commons_profile_and_flags(spark):
     flags = {r["item"]: r for r in commons.presence_flags(commons.commons_profile(graph)).collect()}
     assert tuple(flags["Q10"])[1:] == (True, True, True, True, True)
     assert tuple(flags["Q13"])[1:] == (False, False, False, False, False)
-    depth = commons.combinations_by_depth(commons.commons_profile(graph)).collect()
+    assert {r["item"]: r for r in commons.member_flags(graph).collect()} == flags
+    depth = commons.combinations_by_depth(commons.member_flags(graph)).collect()
     assert [r["n_has"] for r in depth] == [5, 1]  # the empty member is left out
     assert depth[0]["total"] == 2
 
@@ -238,9 +241,9 @@ def test_nest_records_keeps_repeats_and_sorts_nulls_last(spark):
 
 def test_results_survive_repartitioning_and_repeated_rows(spark, taxon_inputs):
     tcn, aliases, terms = taxon_inputs
-    base = sorted_rows(taxon.present_combinations(taxon.taxon_profile(tcn, aliases, terms)))
+    base = sorted_rows(taxon.present_combinations(taxon.cohort_flags(tcn, aliases, terms)))
     shaken = taxon.present_combinations(
-        taxon.taxon_profile(tcn.union(tcn).repartition(7), aliases.repartition(3), terms.union(terms).repartition(5))
+        taxon.cohort_flags(tcn.union(tcn).repartition(7), aliases.repartition(3), terms.union(terms).repartition(5))
     )
     assert sorted_rows(shaken) == base
 
@@ -301,7 +304,7 @@ def test_commons_missing_combinations_of_written_out_members(spark):
         "item string, label string, description string, aliases array<string>, "
         "groups array<struct<item:string,label:string>>, different_from array<struct<item:string,label:string>>",
     )
-    rows = [tuple(r)[:5] for r in commons.missing_combinations(profiles).orderBy("position").collect()]
+    rows = [tuple(r)[:5] for r in commons.missing_combinations(commons.presence_flags(profiles)).orderBy("position").collect()]
     of, different = 'at least one "of" qualifier', 'at least one "different from" statement'
     assert rows == [
         (1, 4, f"description, alias(es), {of}, {different}", 2, 3),
