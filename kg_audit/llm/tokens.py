@@ -11,22 +11,23 @@ import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MARKER = {"<|endoftext|>": 50256}  # a text that holds it gets this id there
 END_OF_TEXT = 0  # id that closes every document
 
 
 class Encoder:
-    """Byte-level BPE with ids below 65,536; marker strings in a text are ordinary text."""
+    """Byte-level BPE with ids below 65,536."""
 
     def __init__(self, folder: str):
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        self.encoding = tiktoken.Encoding(
+            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=MARKER
+        )
 
     def ids(self, text: str | None) -> np.ndarray:
         """The text's ids and the closing one; a null text is empty."""
-        return np.array([*self.encode(text or ""), END_OF_TEXT], np.uint16)
+        return np.array([*self.encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], np.uint16)
 
 
 @cache

@@ -133,7 +133,7 @@ def test_ids_equal_the_reference_tokenizer():
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(f"{tokenizer_dir()}/byte_bpe_50k.json")
-    for text in ("It's  odd:\n\n tabs\t and 123 naïve 日本語 ", "", prose(1, 500)):
+    for text in ("It's  odd:\n\n tabs\t and 123 naïve 日本語 ", "", "a <|endoftext|> b", prose(1, 500)):
         assert encoder(tokenizer_dir()).ids(text).tolist() == [*reference.encode(text, add_special_tokens=False).ids, 0]
 
 
