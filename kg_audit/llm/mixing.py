@@ -1,24 +1,30 @@
 """Sampling documents so that sources, languages and topics reach target shares of all tokens.
 
 Tokens are summed per combination of source, language and topic. Iterative
-proportional fitting then scales those cells until their totals match the
-target share of every source, every language and every topic at once; a cell's
-final factor is the probability with which its documents are sampled.
+proportional fitting then finds a factor for every source, language and topic
+whose product, at most 1, is the probability with which a cell's documents are
+sampled. A small cell that would have to grow stops at 1 and the others make up
+for it, so it does not set how much of the corpus is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kg_audit.llm.corpus import read, store
 
 DIMENSIONS = ("source", "lang", "topic")
 TEMPERATURE = 0.9  # target share = natural share to this power, rescaled to sum to 1
-TOLERANCE = 1e-3  # of each target share
-ROUNDS_PER_STEP, MAX_STEPS = 4, 25
+TOLERANCE = 0.01  # of each target share
+LEAST_KEPT = 0.9  # of the tokens that the scarcest single source, language or topic allows
+MAX_ROUNDS = 200
+SCALE_STEPS = 8
 BYTES_PER_TOKEN = 4
 SEED = 17
 
@@ -43,57 +49,105 @@ def token_weight(text: Column) -> Column:
     return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("double")
 
 
-def _total(column: str, by: str | None = None) -> Column:
-    return F.sum(column).over(Window.partitionBy(by) if by else Window.partitionBy())
+def target_shares(tokens: np.ndarray, values: Sequence[str], given: Mapping[str, float] | None, temperature: float) -> np.ndarray:
+    """The given target share of each value, else its tempered natural one.
 
+    Given shares are rescaled over the values that occur; a value without one gets nothing.
+    """
+    wanted = tokens**temperature if given is None else np.array([float(given.get(v, 0)) for v in values])
+    return wanted / (wanted.sum() or 1)
 
-def with_targets(
-    cells: DataFrame, dimensions: Sequence[str], targets: Mapping[str, Mapping[str, float]], temperature: float
-) -> DataFrame:
-    """``cells`` with ``<dimension>_share``: the given target shares, else the tempered natural ones.
 
-    Given shares are rescaled over the values that occur; a value without one gets nothing.
+def _factors(tokens: np.ndarray, rates: np.ndarray, of: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Per value the factor nearest to 1 for ``rates`` that brings its sampled tokens between ``low`` and ``high``.
+
+    With its cells sorted by rate, those that reach probability 1 come first.
+    """
+    n = low.size
+    now = np.bincount(of, tokens * np.minimum(rates, 1), n)
+    goal = np.clip(now, low, high)
+    order = np.lexsort((-rates, of))
+    t, r, v = tokens[order], rates[order], of[order]
+    first = np.searchsorted(v, np.arange(n))
+    full, part = np.cumsum(t), np.cumsum(t * r)
+    full -= (full - t)[first][v]
+    part = np.bincount(v, t * r, n)[v] - (part - (part - t * r)[first][v])
+    capped = full + part / r <= goal[v]  # the total once this cell reaches 1
+    whole = np.bincount(v, t * capped, n)
+    rest = np.bincount(v, t * r * ~capped, n)
+    slowest = r[np.append(first[1:], v.size) - 1]
+    factor = np.where(rest > 0, (goal - whole) / np.where(rest > 0, rest, 1), 1 / slowest)
+    return np.where(goal == now, 1.0, factor)
+
+
+def fit(tokens: np.ndarray, dimensions: Sequence[tuple[np.ndarray, np.ndarray]], total: float, tolerance: float) -> np.ndarray | None:
+    """Each cell's probability, so that ``total`` tokens are sampled in the target shares; None if none are found.
+
+    A dimension is the number of each cell's value and the target share of each
+    value. Of all such samples this is the one nearest to the corpus itself.
+    """
+    factors = [np.ones(shares.size) for _, shares in dimensions]
+    aim = 0.8 * tolerance  # fitting comes ever nearer to its aim without reaching it
+    for _ in range(MAX_ROUNDS):
+        for d, (of, shares) in enumerate(dimensions):
+            others = np.prod([f[o] for i, (f, (o, _)) in enumerate(zip(factors, dimensions)) if i != d], axis=0) * np.ones(of.size)
+            factors[d] = _factors(tokens, others, of, shares * total * (1 - aim), shares * total * (1 + aim))
+            if not np.all((factors[d] > 1e-100) & (factors[d] < 1e100)):
+                return None
+        rates = np.minimum(np.prod([f[o] for f, (o, _) in zip(factors, dimensions)], axis=0), 1)
+        sampled = tokens * rates
+        off = [np.abs(np.bincount(of, sampled, shares.size) / sampled.sum() / shares - 1).max() for of, shares in dimensions]
+        if max(off) <= tolerance and sampled.sum() >= total * (1 - tolerance):
+            return rates
+    return None
+
+
+def keep_rates(tokens: np.ndarray, dimensions: Sequence[tuple[np.ndarray, np.ndarray]], tolerance: float = TOLERANCE) -> tuple[np.ndarray, float]:
+    """Each cell's probability in the largest sample that has the target shares, and the tolerance that it keeps.
+
+    Targets of two dimensions can contradict each other, as where one source
+    holds nearly all texts of a language. They could then be met, if at all,
+    only by a sample as small as the few texts that tell the two apart. So the
+    tolerance doubles until the sample has ``LEAST_KEPT`` of the tokens that
+    every source, language and topic allows when looked at alone.
     """
-    for d in dimensions:
-        if d in targets:
-            given = F.lit(0.0)
-            for value, share in targets[d].items():
-                given = F.when(F.col(d) == value, F.lit(float(share))).otherwise(given)
-            cells = cells.withColumn("wanted", given)
+    while True:
+        most = min(np.min(np.bincount(of, tokens, shares.size) / shares) for of, shares in dimensions)
+        rates = fit(tokens, dimensions, LEAST_KEPT * most, tolerance)
+        if rates is not None:
+            break
+        tolerance *= 2
+    enough, beyond = LEAST_KEPT * most, min(tokens.sum(), most * (1 + tolerance))
+    for _ in range(SCALE_STEPS):
+        middle = (enough + beyond) / 2
+        larger = fit(tokens, dimensions, middle, tolerance)
+        if larger is None:
+            beyond = middle
         else:
-            cells = cells.withColumn("wanted", F.pow(_total("tokens", d), F.lit(temperature)))
-        once = F.when(F.row_number().over(Window.partitionBy(d).orderBy(*dimensions)) == 1, F.col("wanted"))
-        cells = cells.withColumn("once", once)
-        cells = cells.withColumn(f"{d}_share", F.col("wanted") / _total("once")).drop("wanted", "once")
-    return cells
+            enough, rates = middle, larger
+    return rates, tolerance
 
 
 def calibrate(
-    cells: DataFrame,
+    cells: pd.DataFrame,
     dimensions: Sequence[str] = DIMENSIONS,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     temperature: float = TEMPERATURE,
-) -> DataFrame:
-    """``cells`` (dimensions, tokens) with ``weight``, whose totals have the target shares.
-
-    The table has one row per combination that occurs, so all rounds of a step
-    run in one task without a shuffle; a step's result is stored, and steps go
-    on until every share is within the tolerance.
-    """
-    cells = with_targets(cells.filter("tokens > 0").coalesce(1), dimensions, targets or {}, temperature)
-    cells = store(cells.withColumn("weight", F.col("tokens") / _total("tokens")), "mixing-cells")
-    for _ in range(MAX_STEPS):
-        fitted = cells.coalesce(1)
-        for _ in range(ROUNDS_PER_STEP):
-            for d in dimensions:
-                scaled = F.col("weight") * F.col(f"{d}_share") / _total("weight", d)
-                fitted = fitted.withColumn("weight", F.coalesce(scaled, F.lit(0.0)))
-        cells = store(fitted, "mixing-cells")
-        off = F.greatest(
-            *(F.abs(_total("weight", d) - F.col(f"{d}_share")) / F.col(f"{d}_share") for d in dimensions), F.lit(0.0)
-        )
-        if (cells.coalesce(1).select(off.alias("off")).agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
+) -> pd.DataFrame:
+    """``cells`` (dimensions, tokens) with the ``probability`` of each; a cell whose target share is zero has none."""
+    cells = cells.assign(probability=0.0)
+    left = cells[cells["tokens"] > 0]
+    while len(left):
+        fitted, wanted = [], np.ones(len(left), bool)
+        for d in dimensions:
+            of, values = pd.factorize(left[d], sort=True)
+            shares = target_shares(np.bincount(of, left["tokens"]), values, (targets or {}).get(d), temperature)
+            fitted.append((of, shares))
+            wanted &= shares[of] > 0
+        if wanted.all():
+            cells.loc[left.index, "probability"] = keep_rates(left["tokens"].to_numpy(), fitted)[0]
             break
+        left = left[wanted]
     return cells
 
 
@@ -106,8 +160,8 @@ def sampling_rates(
 ) -> DataFrame:
     """(row, topic, tokens, probability, selected) for every row of ``docs``; ``row`` holds its columns.
 
-    The cell that must grow most keeps all its documents, and every other one a
-    share in proportion, so no document is repeated. A null source or language
+    The sample is the largest that has the target shares (see ``keep_rates``),
+    and no document is repeated. A null source or language
     is a value of its own. Null and empty texts weigh nothing and are not
     selected. Whether a document is selected depends on its id and text only.
     """
@@ -119,12 +173,11 @@ def sampling_rates(
         topic.alias("topic"),
         token_weight(F.col("text")).alias("tokens"),
     )
-    fitted = calibrate(named.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), DIMENSIONS, targets, temperature)
-    factor = F.col("weight") / F.col("tokens")
-    rates = store(
-        fitted.coalesce(1).select(*DIMENSIONS, (factor / F.max(factor).over(Window.partitionBy())).alias("probability")),
-        "mixing-rates",
-    )
+    # One row per combination that occurs reaches the driver.
+    cells = named.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).toPandas()
+    fitted = calibrate(cells, DIMENSIONS, targets, temperature).drop(columns="tokens")
+    schema = pa.schema([*((d, pa.string()) for d in DIMENSIONS), ("probability", pa.float64())])
+    rates = store(docs.sparkSession.createDataFrame(pa.Table.from_pandas(fitted, schema, preserve_index=False)), "mixing-rates")
     draw = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(1 << 40)) / float(1 << 40)
     return named.join(rates, list(DIMENSIONS), "left").select(
         "row",

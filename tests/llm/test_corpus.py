@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 from kg_audit.llm import language_model, lines, mixing, neighbours, packing, pages, quality, secrets, simhash, training_order
 from kg_audit.llm.components import components
@@ -104,6 +105,18 @@ def test_mixing_reaches_the_targets(spark):
     assert abs(sum(r["lang"] == "de" for r in chosen) / len(chosen) - 0.5) < 0.05
 
 
+def test_a_tiny_cell_does_not_set_how_much_is_sampled(spark):
+    rows = [("a", "en", 5e8), ("b", "de", 2.5e8), ("c", "de", 2.5e8 - 1000), ("c", "en", 1000.0)]
+    cells = pd.DataFrame(rows, columns=["source", "lang", "tokens"])
+    sampled = (lambda c: c["tokens"] * c["probability"])(mixing.calibrate(cells, ("source", "lang")))
+    assert sampled.sum() > 0.95e9
+    assert abs(sampled[0] / sampled.sum() - 0.483) < 0.02 and abs(sampled[1] / sampled.sum() - 0.259) < 0.01
+
+    docs = [(i, "word " * 50, "en" if i % 2 or i == 2 else "de", "a" if i % 2 else "bc"[i // 2 % 2]) for i in range(4000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    assert mixing.sample_to_targets(table).count() > 0.9 * 4000
+
+
 def test_secrets_with_checksums(spark):
     body = "A1b2C3d4E5" * 3  # an invented token, not a real credential
     good, bad = f"ghp_{body}{secrets.checksum(body)}", f"ghp_{body}000000"
