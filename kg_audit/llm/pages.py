@@ -128,11 +128,11 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
 
 
 def main_text(blocks: list[Block], neighbour: list[Block]) -> str:
-    """The page's blocks without those outside its article that its neighbour shares; all of them if it has an article."""
-    if any(declared for _, declared in blocks):
-        return "\n\n".join(text for text, declared in blocks if declared)
-    shared = shared_lines([text for text, _ in blocks], [text for text, _ in neighbour])
-    return "\n\n".join(text for i, (text, _) in enumerate(blocks) if i not in shared)
+    """The page's blocks without those outside its article that its neighbour shares."""
+    outside = [i for i, (_, declared) in enumerate(blocks) if not declared]
+    shared = shared_lines([blocks[i][0] for i in outside], [text for text, declared in neighbour if not declared])
+    left_out = {outside[i] for i in shared}
+    return "\n\n".join(text for i, (text, _) in enumerate(blocks) if i not in left_out)
 
 
 def _common(one: str, two: str) -> int:

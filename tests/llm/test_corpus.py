@@ -161,6 +161,12 @@ def test_pages_lose_what_neighbours_share(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "one & only", 2: "two\n\nmore text", 3: "T\n\nTop", 4: ""}
 
 
+def test_text_outside_an_article_is_compared_too():
+    page = pages.text_blocks("<p>Top</p><div>The story</div><article>Top</article><p>End</p>")
+    other = pages.text_blocks("<p>Top</p><div>Another</div><article>The story</article><p>End</p>")
+    assert pages.main_text(page, other) == "The story\n\nTop"
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(2000, 24)).astype(np.float32)
