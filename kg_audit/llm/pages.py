@@ -27,30 +27,107 @@ LEFT_OUT = frozenset(
 RAW_TEXT = re.compile(r"<(script|style|textarea|noscript|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>", re.S)
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
-# Names, roles or ids of parts that are no main text.
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+# Whole classes, roles or ids of parts that are no main text; "has-sidebar" tells of a page's layout and is none.
 SIDE_PART = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|side|footer|header|"""
-    r"""breadcrumbs?|cookies?|notice|consent|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|respond|"""
-    r"""complementary|contentinfo|navigation|search)\b""",
+    r"(?:(?:site|page|main|post|blog|entry|global|top|bottom|left|right|primary|secondary)[-_])?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|side|footer|header|"
+    r"breadcrumbs?|cookies?|notice|consent|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|respond|"
+    r"complementary|contentinfo|navigation|search)"
+    r"(?:[-_](?:area|bar|block|box|container|form|links|list|menu|posts|section|widget|wrapper))?",
     re.I,
 )
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
+# Opening one of these ends an open paragraph, unless the paragraph lies outside the table cell or object around it.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+PARAGRAPH_EDGE = frozenset("button caption html object table td template th".split())
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}  # the items that a new one ends
 
 Block = tuple[str, bool]  # text, and whether a declared article holds it
 
 
+def is_side_part(attributes: str) -> bool:
+    """Whether an element's attributes hide it or name it as a part that is no main text."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").strip()
+        if name in ("class", "id", "role"):
+            found = any(map(SIDE_PART.fullmatch, value.split()))
+        elif name == "hidden":
+            found = value.lower() != "false"
+        else:
+            found = name == "aria-hidden" and value.lower() == "true" or name == "style" and bool(UNSEEN.search(value))
+        if found:
+            return True
+    return False
+
+
+def _ended(name: str, open_tags: list[str]) -> int:
+    """How many elements stay open when ``name`` opens: it can end a list item or a paragraph that has no end tag."""
+    left = len(open_tags)
+    if name in ITEMS:
+        for i in range(left - 1, -1, -1):
+            if open_tags[i] in ITEMS[name]:
+                left = i
+                break
+            if open_tags[i] not in INLINE and open_tags[i] not in ("address", "div", "p"):
+                break
+    if name in ENDS_PARAGRAPH:
+        for i in range(left - 1, -1, -1):
+            if open_tags[i] == "p":
+                return i
+            if open_tags[i] in PARAGRAPH_EDGE:
+                break
+    return 0 if name == "body" and open_tags[-1:] == ["head"] else left
+
+
+def nesting(tags: list[re.Match], end: int) -> tuple[list[int], set[int]]:
+    """How many elements stay open at each tag, and which tags open an element around the page's longest article."""
+    names: list[str] = []
+    places: list[int] = []
+    depths: list[int] = []
+    longest, around = (False, 0), set()
+
+    def close(depth: int, at: int) -> None:
+        nonlocal longest, around
+        for i in range(len(names) - 1, depth - 1, -1):
+            if names[i] in MAIN and (size := (names[i] == "article", at - tags[places[i]].end())) > longest:
+                longest, around = size, set(places[:i])
+        del names[depth:], places[depth:]
+
+    for n, tag in enumerate(tags):
+        name = tag[2].lower()
+        if not tag[1]:
+            depth = _ended(name, names)
+        elif name in names:
+            depth = len(names) - 1 - names[::-1].index(name)
+        else:
+            depth = len(names)
+        close(depth, tag.start())
+        depths.append(depth)
+        if not tag[1] and name not in VOID:
+            names.append(name)
+            places.append(n)
+    close(0, end)
+    return depths, around
+
+
 def text_blocks(html: str | None) -> list[Block]:
-    """The visible text blocks of a page, in order, without parts that never hold main text."""
+    """The visible text blocks of a page, in order, without parts that never hold main text.
+
+    An element around the page's longest article is never left out, whatever its name.
+    """
     html = COMMENT.sub("", RAW_TEXT.sub(" ", html or ""))
     blocks: list[Block] = []
     held: list[str] = []
-    open_tags: list[str] = []
-    cut = main = None  # how many tags were open where a left-out part or an article began
+    cut = main = None  # how many elements were open where a left-out part or an article began
 
     def end_block() -> None:
         if text := " ".join(unescape("".join(held)).split()):
@@ -58,7 +135,9 @@ def text_blocks(html: str | None) -> list[Block]:
         held.clear()
 
     at = 0
-    for tag in TAG.finditer(html):
+    tags = list(TAG.finditer(html))
+    depths, around = nesting(tags, len(html))
+    for n, (tag, depth) in enumerate(zip(tags, depths)):
         if cut is None:
             held.append(html[at : tag.start()])
         at = tag.end()
@@ -67,26 +146,22 @@ def text_blocks(html: str | None) -> list[Block]:
             held.append(" ")
         if name not in INLINE:
             end_block()
-        if name in VOID:
+        if cut is not None and depth <= cut:
+            cut = None
+        if main is not None and depth <= main:
+            end_block()
+            main = None
+        if closing or name in VOID:
             continue
-        if not closing:
-            # Inside an article, a header is the article's own.
-            side = (name in LEFT_OUT and not (name == "header" and main is not None)) or bool(
-                attributes and name not in MAIN | {"html", "body"} and (SIDE_PART.search(attributes) or HIDDEN.search(attributes))
-            )
-            if cut is None and side:
-                end_block()
-                cut = len(open_tags)
-            elif main is None and cut is None and name in MAIN:
-                main = len(open_tags)
-            open_tags.append(name)
-        elif name in open_tags:
-            while open_tags.pop() != name:
-                pass
-            if cut is not None and len(open_tags) <= cut:
-                cut = None
-            if main is not None and len(open_tags) <= main:
-                main = None
+        # Inside an article, a header is the article's own.
+        side = (name in LEFT_OUT and not (name == "header" and main is not None)) or bool(
+            attributes and name not in MAIN | {"html", "body"} and is_side_part(attributes)
+        )
+        if cut is None and side and n not in around:
+            end_block()
+            cut = depth
+        elif main is None and cut is None and name in MAIN:
+            main = depth
     if cut is None:
         held.append(html[at:])
     end_block()

@@ -167,6 +167,21 @@ def test_text_outside_an_article_is_compared_too():
     assert pages.main_text(page, other) == "The story\n\nTop"
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ('<div style="overflow:hidden"><p>Story</p></div>', ["Story"]),
+        ('<div class="overflow-hidden content has-sidebar"><p>Story</p></div>', ["Story"]),
+        ('<div class="sidebar"><article>Story</article></div><div class="site-footer">x</div>', ["Story"]),
+        ('<article>A long story</article><aside><article>Other</article></aside>', ["A long story"]),
+        ('<div><p class="ad">x<p>Story<ul><li class="ad">x<li>Item</ul></div>', ["Story", "Item"]),
+        ('<div hidden>x</div><p style="display: none">x</p><i aria-hidden="true">x</i><b class=menu>x</b>Story', ["Story"]),
+    ],
+)
+def test_only_side_parts_are_left_out(html, texts):
+    assert [text for text, _ in pages.text_blocks(html)] == texts
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(2000, 24)).astype(np.float32)
