@@ -1,10 +1,11 @@
 """Removal of passages that repeat across a corpus, by windows of three consecutive lines.
 
-A line ends at a line feed or, within a paragraph, after a sentence, so that a
-passage printed as one long line is found as well. Every window of three lines
+A line ends at a line feed or after a sentence. Within it, the words themselves
+decide on further ends, about every seventh word, so that a passage falls into
+the same pieces whatever stands before and after it. Every window of three pieces
 that hold a word is hashed; a window seen before, in an earlier document or
-earlier in the same one, marks its lines, and all marked lines go. One copy of
-each line always stays, since only later occurrences are marked.
+earlier in the same one, marks its pieces, and all marked pieces go. One copy of
+each piece always stays, since only later occurrences are marked.
 """
 
 from __future__ import annotations
@@ -14,32 +15,74 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
 from xxhash import xxh64_intdigest
 
-from kg_audit.llm.corpus import BLANKS, bind, free_name, read, row_key, store
+from kg_audit.llm.corpus import BLANKS, free_name, read, row_key, store
 
 WINDOW_LINES = 3
-LINE_ENDS = r"(?<=\n)|(?<=\. )"  # splitting here keeps every character
-ENDS = BLANKS + "."
-MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that the order of a window's lines counts
+REACH = 3  # a piece ends after a word whose hash is the smallest among so many words on either side
+ENDS = (BLANKS + ".").encode()
+MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that the order of a window's pieces counts
+IS_BLANK = np.isin(np.arange(256), list(BLANKS.encode()))
+LETTERS = np.where(IS_BLANK, 0, np.random.default_rng(11).integers(1, 1 << 63, 256)).astype(np.uint64)
+CLEANED = StructType().add("text", StringType()).add("n_lines", IntegerType())
 
 
-def text_lines(text: Column) -> Column:
-    """The lines of ``text``, each with its line end; joined, they give the text again."""
-    return F.filter(F.split(text, LINE_ENDS), lambda line: line != "")
+def text_pieces(text: str | None) -> tuple[list[bytes], np.ndarray]:
+    """The pieces of ``text`` and the line of each; joined, they give the text again.
+
+    Only words of the same line decide where it is divided, so equal lines have equal pieces.
+    """
+    data = (text or "").encode()
+    letters = np.frombuffer(data, np.uint8)
+    if not letters.size:
+        return [], np.empty(0, np.int64)
+    ends = letters == ord("\n")
+    ends[1:] |= (letters[1:] == ord(" ")) & (letters[:-1] == ord("."))
+    line_ends = np.flatnonzero(ends) + 1
+    blank = IS_BLANK[letters]
+    words = np.flatnonzero(~blank & np.append(True, blank[:-1]))
+    cuts = line_ends
+    if words.size > 2 * REACH + 1:
+        word = np.add.reduceat(LETTERS[letters], words)
+        pair = (word[1:] * MIX + word[:-1]) * MIX  # with the word before, so that common words don't decide alone
+        pair = (pair ^ pair >> np.uint64(32)) * MIX
+        least = np.lib.stride_tricks.sliding_window_view(pair, 2 * REACH + 1).min(axis=1)
+        at = np.flatnonzero(pair[REACH:-REACH] == least) + REACH + 1
+        line = np.searchsorted(line_ends, words, "right")
+        cuts = np.union1d(cuts, words[at[line[at - REACH - 1] == line[at + REACH]] + 1])
+    starts = np.append(0, cuts[cuts < letters.size])
+    stops = [*starts[1:].tolist(), letters.size]
+    return [data[a:b] for a, b in zip(starts.tolist(), stops)], np.searchsorted(line_ends, starts, "right")
 
 
 def text_windows(text: str | None) -> tuple[list[int], list[int]]:
-    """Hash and position of every line of ``text`` that holds a word, without its end."""
-    lines = chain.from_iterable(part.split(". ") for part in (text or "").split("\n"))
-    worded = [(bare, i) for i, line in enumerate(lines) if (bare := line.strip(ENDS))]
+    """Hash and position of every piece of ``text`` that holds a word, without its end."""
+    worded = [(bare, i) for i, piece in enumerate(text_pieces(text)[0]) if (bare := piece.strip(ENDS))]
     return [xxh64_intdigest(bare) for bare, _ in worded], [i for _, i in worded]
 
 
+@F.pandas_udf(CLEANED)
+def _without(texts: pd.Series, marked: pd.Series) -> pd.DataFrame:
+    """Each text without its marked pieces, and how many lines lost one; rows without marks are null and stay so."""
+    found = []
+    for text, places in zip(texts, marked):
+        if places is None:
+            found.append((None, 0))
+            continue
+        pieces, line = text_pieces(text)
+        gone = np.zeros(len(pieces), bool)
+        gone[places] = True
+        kept = b"".join(piece for piece, out in zip(pieces, gone) if not out)
+        found.append((kept.decode(), np.unique(line[gone]).size))
+    return pd.DataFrame(found, columns=["text", "n_lines"])
+
+
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per window: the document's id and hash, the window's hash, its first and last line."""
+    """One row per window: the document's id and hash, the window's hash, its first and last piece."""
     for batch in batches:
         found = [text_windows(t) for t in batch["text"]]
         counts = np.array([len(at) for _, at in found], np.int64)
@@ -64,7 +107,7 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(key, lines): per document the positions of the lines that repeat an earlier passage.
+    """(key, pieces): per document the positions of the pieces that repeat an earlier passage.
 
     Windows are counted first, with partial counts per task, and only those of
     repeated ones go on. No window's occurrences are ever gathered: the first
@@ -79,32 +122,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first = store(again.groupBy("window").agg(F.min(place).alias("first")), "first-places")
     later = again.join(first, "window").filter(place > F.col("first"))
     positions = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end"))))
-    return later.groupBy(F.struct("id", "hash").alias("key")).agg(positions.alias("lines"))
+    return later.groupBy(F.struct("id", "hash").alias("key")).agg(positions.alias("pieces"))
 
 
 def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut out of ``text``; other columns are unchanged.
 
-    With ``removed``, a column of that name says how many lines went. Every row
+    With ``removed``, a column of that name says how many lines lost text. Every row
     stays, with an empty text if nothing is left of it; a null text stays null,
-    and texts under three lines are unchanged. Rows that repeat both id and
+    and texts under three pieces are unchanged. Rows that repeat both id and
     text count as one document. Rows without an id come first.
     """
-    key, lines = free_name(docs, "document_key"), free_name(docs, "repeated_lines")
-    found = repeated_lines(docs).select(F.col("key").alias(key), F.col("lines").alias(lines))
+    key, pieces, clean = (free_name(docs, name) for name in ("document_key", "repeated_pieces", "clean_text"))
+    found = repeated_lines(docs).select(F.col("key").alias(key), F.col("pieces").alias(pieces))
     marked = docs.withColumn(key, row_key()).join(found, key, "left")
-
-    def without(parts: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(lines))
-        return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "")
-
-    clean = F.when(F.col(lines).isNull(), F.col("text")).otherwise(bind(text_lines(F.col("text")), without))
-    out = [clean.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    # Only texts that lose something go through Python.
+    marked = marked.withColumn(clean, _without(F.when(F.col(pieces).isNotNull(), F.col("text")), F.col(pieces)))
+    text = F.when(F.col(pieces).isNull(), F.col("text")).otherwise(F.col(f"{clean}.text")).alias("text")
+    out = [text if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     if removed:
-        out.append(F.coalesce(F.size(lines), F.lit(0)).alias(removed))
+        out.append(F.coalesce(F.col(f"{clean}.n_lines"), F.lit(0)).alias(removed))
     return marked.select(*out)
 
 
 def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without repeated passages, and how many lines were removed."""
+    """Every document's text without repeated passages, and how many lines lost text."""
     return remove_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"), removed="n_removed")

@@ -63,6 +63,20 @@ def test_repeated_lines_stay_once(docs):
     assert cleaned.count() == docs.count()
 
 
+def test_a_shared_passage_holds_three_whole_pieces_wherever_it_stands():
+    def windows(text):
+        hashes = lines.text_windows(text)[0]
+        return set(zip(hashes, hashes[1:], hashes[2:]))
+
+    missed = 0
+    for i in range(300):
+        passage = prose(1000 + i, 50)
+        one, two = (f"{prose(k + i, 20)} {passage} {prose(k + i + 400, 20)}" for k in (2000, 3000))
+        missed += not windows(one) & windows(two)
+        assert b"".join(lines.text_pieces(one)[0]).decode() == one
+    assert missed <= 6
+
+
 def test_near_duplicates_match_all_comparisons(spark):
     texts = [(i, prose(i % 40, 60 + i // 40)) for i in range(200)] + [(200, None), (201, ""), (None, "")]
     found = simhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
