@@ -10,6 +10,7 @@ exact distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ TABLES = 32
 PROBES = 160  # buckets that a query looks into, per table
 AXES_PROBED = 16  # of each of the two hashes
 BLOCKS = 4  # parts of a bucket, so that one full of near copies is shared between tasks
+OF_LENGTH = 1 << 40  # places for the vectors of one length
 PAIRS_PER_STEP = 100_000
 KEPT_PAIRS = 1_000_000
 SEED = 7
@@ -60,15 +62,14 @@ def axis_scores(vectors: np.ndarray, tables: int, seed: int) -> Iterator[tuple[n
 
 def _file(every: int, tables: int, probes: int, seed: int):
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
+        for length, batch in chain.from_iterable(b.groupby(b["embedding"].map(len)) for b in batches if len(b)):
+            first_place = length * OF_LENGTH
             ids, held = batch["vec_id"].to_numpy(), batch["embedding"].to_numpy()
             vectors = np.stack(held).astype(np.float64)
             asking = np.flatnonzero(ids % every == 0)
             for table, (one, two) in enumerate(axis_scores(vectors, tables, seed)):
                 size = one.shape[1]
-                place = (table * size + one.argmax(axis=1)) * BLOCKS + ids % BLOCKS
+                place = first_place + (table * size + one.argmax(axis=1)) * BLOCKS + ids % BLOCKS
                 second = list(two.argmax(axis=1).astype(np.int32)[:, None])
                 yield pd.DataFrame({"place": place, "is_row": True, "id": ids, "second": second, "vector": held})
                 asked = []
@@ -77,7 +78,7 @@ def _file(every: int, tables: int, probes: int, seed: int):
                     best = np.argsort(-(one[q][a][:, None] + two[q][b]), axis=None)[:probes]
                     for first in np.unique(best // b.size):
                         seconds = b[best[best // b.size == first] % b.size].astype(np.int32)
-                        at = (table * size + a[first]) * BLOCKS
+                        at = first_place + (table * size + a[first]) * BLOCKS
                         asked += [(at + block, False, ids[q], seconds, held[q]) for block in range(BLOCKS)]
                 if asked:
                     yield pd.DataFrame(asked, columns=["place", "is_row", "id", "second", "vector"])
@@ -157,14 +158,12 @@ def nearest_neighbours(
 
     Scores are Euclidean distances of the original vectors; ties go to the
     smaller id. Null, zero and non-finite vectors take no part, nor do rows
-    without an id or with another length than the longest vector; rows that
-    repeat an id and vector count once. A query that met fewer than ``k`` rows,
-    as in a small table, is compared with all of them instead.
+    without an id; rows that repeat an id and vector count once. Vectors with
+    different numbers of components are never compared. A query that met fewer
+    than ``k`` rows, as in a small table, is compared with all of them instead.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"))
     rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    length = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
-    rows = rows.filter(F.size("embedding") == length)
     found = store(_ranked(rows.mapInPandas(_file(every, tables, probes, seed), FILED), k), "neighbours")
 
     full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
@@ -173,11 +172,12 @@ def nearest_neighbours(
         return found
     parts = 8 * BLOCKS
     same = F.array(F.lit(0)).alias("second")
+    first_place = F.size("embedding") * F.lit(OF_LENGTH)
     filed = rows.select(
-        F.pmod("vec_id", F.lit(parts)).alias("place"), F.lit(True).alias("is_row"), F.col("vec_id").alias("id"), same, F.col("embedding").alias("vector")
+        (first_place + F.pmod("vec_id", F.lit(parts))).alias("place"), F.lit(True).alias("is_row"), F.col("vec_id").alias("id"), same, F.col("embedding").alias("vector")
     ).union(
         short.select(
-            F.explode(F.expr(f"sequence(0L, {parts - 1}L)")), F.lit(False), "vec_id", same, "embedding"
+            F.explode(F.sequence(first_place, first_place + F.lit(parts - 1))), F.lit(False), "vec_id", same, "embedding"
         )
     )
     done = short.select(F.col("vec_id").alias("query_id")).distinct()

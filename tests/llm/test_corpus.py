@@ -215,6 +215,12 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert sorted(r["vec_id"] for r in few) == [1, 2, 3, 4]
 
 
+def test_an_overlong_vector_leaves_the_others_their_neighbours(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(5)] + [(100, [1.0, 2.0, 3.0])]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), every=100).collect()
+    assert sorted((r["query_id"], r["vec_id"]) for r in found) == [(0, 1), (0, 2), (0, 3), (0, 4)]
+
+
 def test_slots_are_a_permutation_and_shards_can_be_read_from_anywhere(docs, tmp_path):
     for n in (1, 2, 3, 17, 1000):
         assert sorted(training_order.slots(np.arange(n), n).tolist()) == list(range(n))
