@@ -21,8 +21,8 @@ from kg_audit.llm.corpus import read, store
 
 NEIGHBOURS = 10
 TABLES = 32
-PROBES = 160  # buckets that a query looks into, per table
-AXES_PROBED = 16  # of each of the two hashes
+PROBES = 400  # buckets that a query looks into, per table; the nearest by distance may point elsewhere
+AXES_PROBED = 24  # of each of the two hashes
 BLOCKS = 4  # parts of a bucket, so that one full of near copies is shared between tasks
 OF_LENGTH = 1 << 40  # places for the vectors of one length
 PAIRS_PER_STEP = 100_000

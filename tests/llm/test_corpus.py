@@ -221,6 +221,23 @@ def test_an_overlong_vector_leaves_the_others_their_neighbours(spark):
     assert sorted((r["query_id"], r["vec_id"]) for r in found) == [(0, 1), (0, 2), (0, 3), (0, 4)]
 
 
+def test_recall_holds_for_vectors_of_mixed_lengths():
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(2000, 64))
+    vectors *= random.lognormal(0, 0.5, (2000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    batch = pd.DataFrame({"vec_id": range(2000), "embedding": list(vectors.astype(np.float32))})
+    filed = pd.concat(neighbours._file(50, neighbours.TABLES, neighbours.PROBES, neighbours.SEED)([batch])).drop(columns="vector")
+    filed = filed.explode("second").astype({"second": int, "is_row": bool})
+    met = filed[~filed["is_row"]].merge(filed[filed["is_row"]], on=["place", "second"])
+    got = met.groupby("id_x")["id_y"].agg(set)
+    hits = 0
+    for q in range(0, 2000, 50):
+        distance = np.linalg.norm(vectors - vectors[q], axis=1)
+        distance[q] = np.inf
+        hits += len({*np.argsort(distance)[:10].tolist()} & got.get(q, set()))
+    assert hits >= 0.9 * 400
+
+
 def test_slots_are_a_permutation_and_shards_can_be_read_from_anywhere(docs, tmp_path):
     for n in (1, 2, 3, 17, 1000):
         assert sorted(training_order.slots(np.arange(n), n).tolist()) == list(range(n))
