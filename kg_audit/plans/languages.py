@@ -122,9 +122,8 @@ def approx_label_language_coverage(graph: Graph, rsd: float = APPROX_RSD) -> Dat
     )
 
 
-def language_field_completeness(graph: Graph, class_id: str = TAXON_CLASS) -> DataFrame:
-    """``(language, field, present, total, share)`` for every language seen among class members."""
-    members = instances_of(graph.statements, class_id)
+def language_facts(graph: Graph, members: DataFrame) -> DataFrame:
+    """``(entity, language, field)`` of the members' terms and common names; the field is null for an empty text."""
     field_of = F.when(F.col("term_type") == "label", F.lit("label")).when(
         F.col("term_type") == "description", F.lit("description")
     ).when(F.col("term_type") == "alias", F.lit("alias(es)"))
@@ -140,17 +139,27 @@ def language_field_completeness(graph: Graph, class_id: str = TAXON_CLASS) -> Da
         "language",
         F.when(F.col("value").isNotNull(), F.lit("taxon common name(s)")).alias("field"),
     )
-    facts = term_langs.unionByName(names).join(members, "entity", "left_semi")
+    return term_langs.unionByName(names).join(members, "entity", "left_semi")
+
+
+def field_grid(facts: DataFrame) -> DataFrame:
+    """Every language of ``language_facts`` with every field."""
     languages = facts.select("language").distinct()
+    return languages.select("language", F.explode(F.array(*[F.lit(n) for _, n in LANGUAGE_FIELDS])).alias("field"))
+
+
+def language_field_completeness(graph: Graph, class_id: str = TAXON_CLASS) -> DataFrame:
+    """``(language, field, present, total, share)`` for every language seen among class members."""
+    members = instances_of(graph.statements, class_id)
+    facts = language_facts(graph, members)
     present = (
         facts.filter(F.col("field").isNotNull())
         .distinct()
         .groupBy("language", "field")
         .agg(F.count(F.lit(1)).alias("present"))
     )
-    grid = languages.select("language", F.explode(F.array(*[F.lit(n) for _, n in LANGUAGE_FIELDS])).alias("field"))
     total = members.agg(F.count(F.lit(1))).scalar()
-    return grid.join(present, ["language", "field"], "left").select(
+    return field_grid(facts).join(present, ["language", "field"], "left").select(
         "language",
         "field",
         F.coalesce(F.col("present"), F.lit(0)).cast("long").alias("present"),
