@@ -13,7 +13,6 @@ from kg_audit.functions.text import (
     list_cell,
     null_placeholder_label,
     records_cell,
-    recode,
     split_terms,
 )
 
@@ -35,7 +34,6 @@ __all__ = [
     "null_placeholder_label",
     "percent_text",
     "records_cell",
-    "recode",
     "share",
     "split_terms",
 ]

@@ -19,25 +19,6 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def distinct_list(df: DataFrame, keys: str | Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Per key, the binary-sorted distinct non-null values of ``col``; empty when all are null."""
-    k = _keys(keys)
-    return (
-        df.select(*k, col)
-        .distinct()
-        .groupBy(*k)
-        .agg(F.array_sort(F.collect_list(col)).alias(alias or col))
-    )
-
-
-def concat_distinct(
-    df: DataFrame, keys: str | Sequence[str], col: str, alias: str | None = None, sep: str = LIST_SEPARATOR
-) -> DataFrame:
-    """Per key, the distinct non-null values binary-sorted and joined with ``sep``; ``""`` if none."""
-    name = alias or col
-    return distinct_list(df, keys, col, name).withColumn(name, F.array_join(F.col(name), sep))
-
-
 def concat_unique_ordered(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -92,8 +73,3 @@ def nest_records(
     rows = F.array_sort(F.collect_list(F.struct(*sort_fields)))
     records = F.transform(rows, lambda s: F.struct(*[s[f].alias(f) for f in fields]))
     return df.groupBy(*k).agg(records.alias(alias)).withColumn("n", F.size(alias).cast("long"))
-
-
-def count_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Frequency table ``(keys..., n)``; partial counts combine map-side."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

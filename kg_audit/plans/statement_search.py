@@ -17,7 +17,7 @@ from kg_audit.plans.search import STATEMENT_KEYWORDS_SQL, keyword_rows
 from kg_audit.tables import read_table
 
 KEYWORD = "haswbstatement:"
-ANY = ""  # stands for every indexed item; no keyword is empty
+ANY = ""  # stands for every indexed item
 
 
 def parse_searches(probes: DataFrame) -> DataFrame:
@@ -34,7 +34,9 @@ def parse_searches(probes: DataFrame) -> DataFrame:
     def condition(part: F.Column) -> F.Column:
         excluded = part.startswith("-")
         listed = F.trim(F.substring(part, F.length(F.lit(KEYWORD)) + F.when(excluded, 2).otherwise(1), F.length(part)))
-        return F.struct(excluded.alias("excluded"), F.array_distinct(F.split(listed, r"\|")).alias("keywords"))
+        # Every keyword holds a "=", so what lacks one finds nothing.
+        named = F.filter(F.array_distinct(F.split(listed, r"\|")), lambda keyword: keyword.contains("="))
+        return F.struct(excluded.alias("excluded"), named.alias("keywords"))
 
     conditions = F.transform(parts, condition)
     everything = F.array(F.struct(F.lit(False).alias("excluded"), F.array(F.lit(ANY)).alias("keywords")))

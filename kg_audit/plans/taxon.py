@@ -21,6 +21,7 @@ from kg_audit.functions.numbers import percent_text_sql, share_sql
 from kg_audit.operators import metrics
 from kg_audit.operators.graph import instances_of, item_terms, property_values, term_flags
 from kg_audit.session import fresh_path
+from kg_audit.sources.by_entity import graph_by_entity
 from kg_audit.sources.feeds import CLEAN_FEEDS_SQL, clean_feed
 from kg_audit.sources.snapshot import snapshot
 from kg_audit.tables import TAXON_CLASS, TAXON_COMMON_NAME, Graph, read_table
@@ -250,7 +251,9 @@ def term_collection(tcn_feed: DataFrame, alias_feed: DataFrame, terms: DataFrame
     en = terms.filter(
         (F.col("term_entity_type") == "item") & (F.col("term_language") == language)
     ).select(F.col("term_full_entity_id").alias("entity"), "term_type", F.col("term_text"))
-    texts = en.groupBy("entity", "term_type").agg(
+    # Terms of other entities go before the grouping.
+    listed = clean_feed(tcn_feed, "taxon_common_name").select("entity").unionByName(clean_feed(alias_feed, "alias").select("entity"))
+    texts = en.join(listed, "entity", "left_semi").groupBy("entity", "term_type").agg(
         F.array_join(F.array_sort(F.collect_set("term_text")), SEP).alias("term_texts")
     )
     return feeds.join(texts, "entity", "left").select(
@@ -301,6 +304,11 @@ def taxon_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot(spark, taxon_profile_frame(spark, tables_dir), fresh_path(spark, "taxon-profile"))
 
 
+def taxon_flags_by_entity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields of every taxon, from terms and statements stored by item so that nothing is shuffled to find them."""
+    return whole_class_flags(graph_by_entity(spark, Graph.from_dir(spark, tables_dir)))
+
+
 def taxon_present_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each combination of present English fields occurs among taxon profiles."""
     return present_combinations(cohort_flags_frame(spark, tables_dir))
@@ -520,3 +528,6 @@ TAXON_ALIAS_FEED_SQL = f"""WITH {_MEMBERS_SQL.format(cls=TAXON_CLASS)}
 SELECT DISTINCT term_full_entity_id AS entity, term_text AS alias FROM terms
 WHERE term_entity_type = 'item' AND term_type = 'alias' AND term_language = 'en'
   AND term_full_entity_id IN (SELECT entity FROM members)"""
+
+TAXON_FLAGS_BY_ENTITY_SQL = f"""SELECT entity, len(aliases) > 0 AS has_aliases, description IS NOT NULL AS has_description,
+  label IS NOT NULL AS has_label, len(common_names) > 0 AS has_common_names FROM ({WHOLE_CLASS_TAXON_PROFILE_SQL})"""

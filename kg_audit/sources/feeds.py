@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kg_audit.session import fresh_path
+
 HEADER_KEY = "entity"
 MISSING_TOKENS = ("NA", "")
+# Loaded feeds are kept apart from other tables of the catalog.
+FEED_DATABASE = "kg_audit_feeds"
 
 
 def unquote(c: Column) -> Column:
@@ -57,40 +61,18 @@ def feed_entities(feed: DataFrame, key_col: str = "entity") -> DataFrame:
     )
 
 
-def _default_location(spark: SparkSession, table: str) -> str:
-    db = spark.catalog.getDatabase(spark.catalog.currentDatabase())
-    return f"{db.locationUri.rstrip('/')}/{table}"
-
-
-def _has_files(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path) and len(fs.listStatus(path)) > 0
-
-
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the rows of catalog table ``table`` with ``df`` and return the table.
+    """Replace the rows of the managed table ``table`` with ``df`` and return the table.
 
-    A table the catalog knows is overwritten as a managed table. With a
-    session-scoped catalog, a table written by an earlier session has lost
-    its catalog entry but kept its files; it is attached again at its
-    location and its files are replaced, so every run leaves exactly the
-    rows of that run.
+    The table lies in a database of its own. A catalog that has forgotten it, as
+    one that lasts for a session only does, gets it anew in a fresh folder, so
+    files left by an earlier session are neither in the way nor touched.
     """
-    if spark.catalog.tableExists(table):
-        attached = spark.catalog.getTable(table).tableType == "EXTERNAL"
-    else:
-        location = _default_location(spark, table)
-        attached = _has_files(spark, location)
-        if attached:
-            spark.catalog.createTable(table, path=location, source=fmt, schema=df.schema)
-    if attached:
-        df.write.insertInto(table, overwrite=True)
-        spark.catalog.refreshTable(table)
-    else:
-        df.write.mode("overwrite").format(fmt).saveAsTable(table)
-    return spark.table(table)
+    if not spark.catalog.databaseExists(FEED_DATABASE):
+        folder = fresh_path(spark, FEED_DATABASE).replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {FEED_DATABASE} LOCATION '{folder}'")
+    df.write.mode("overwrite").format(fmt).saveAsTable(f"{FEED_DATABASE}.{table}")
+    return spark.table(f"{FEED_DATABASE}.{table}")
 
 
 def load_feed_table(

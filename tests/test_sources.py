@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import gzip
 import os
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from kg_audit.sources.feeds import load_feed_table
 from kg_audit.sources.snapshot import snapshot
 from kg_audit.tables import ALIAS_FEED
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 PAIR = T.StructType([T.StructField("entity", T.StringType()), T.StructField("name", T.StringType())])
 
 ODD_VALUES = [
@@ -81,6 +84,25 @@ def test_managed_feed_table_is_replaced_on_each_run(spark):
     assert ("Q1", 'a, "b"') in [tuple(r) for r in second]
 
 
+def test_feed_table_is_managed_where_an_earlier_session_left_files(tmp_path):
+    code = """
+import sys
+from pyspark.sql import SparkSession
+from kg_audit.sources.feeds import FEED_DATABASE, load_feed_table
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+    .config("spark.sql.warehouse.dir", sys.argv[1] + "/tables").config("spark.checkpoint.dir", sys.argv[1] + "/shared").getOrCreate())
+feed = spark.createDataFrame([("Q1", "a"), ("Q2", "b")], "entity string, alias string")
+for rows in (2, 1):
+    load_feed_table(spark, feed.limit(rows), "alias", "aliases")
+print(spark.table(FEED_DATABASE + ".aliases").count(), spark.catalog.getTable(FEED_DATABASE + ".aliases").tableType)
+"""
+    for folder in ("aliases", "kg_audit_feeds.db/aliases"):
+        (tmp_path / "tables" / folder).mkdir(parents=True)
+        (tmp_path / "tables" / folder / "part-0.parquet").write_text("left by an earlier session")
+    run = subprocess.run([sys.executable, "-c", code, str(tmp_path)], cwd=ROOT, capture_output=True, text=True, check=True)
+    assert run.stdout.split() == ["1", "MANAGED"]
+
+
 def test_external_table_points_at_the_newest_run(spark):
     target = fresh()
     df = spark.createDataFrame([("Q1", "a"), ("Q2", None)], PAIR)
@@ -88,6 +110,6 @@ def test_external_table_points_at_the_newest_run(spark):
     assert sorted(map(tuple, table.collect()), key=repr) == sorted([("Q1", "a"), ("Q2", None)], key=repr)
     table = publish_files(spark, df.limit(1), "test_external_terms", target)
     assert table.count() == 1
-    again = register_external(spark, "test_external_copy", PAIR, os.path.join(target, sorted(os.listdir(target))[0]))
-    assert again.count() in (1, 2)
+    runs = [register_external(spark, f"test_external_{i}", PAIR, os.path.join(target, d)) for i, d in enumerate(os.listdir(target))]
+    assert sorted(run.count() for run in runs) == [1, 2]
     assert repair_table(spark, "test_external_terms").count() == 1
