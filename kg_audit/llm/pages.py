@@ -24,9 +24,10 @@ from kg_audit.llm.corpus import read
 LEFT_OUT = frozenset(
     "nav header footer aside form script style noscript template iframe object svg button select textarea head dialog menu".split()
 )
-RAW_TEXT = re.compile(r"<(script|style|textarea|noscript|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>", re.S)
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+RAW_TEXT = re.compile(r"<(script|style|textarea|noscript|iframe|title)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)", re.S | re.I)
+COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+# A quote without a partner is a character like any other, and no attempt is taken back, so time stays in proportion.
+TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""")
 ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 # Whole classes, roles or ids of parts that are no main text; "has-sidebar" tells of a page's layout and is none.
 SIDE_PART = re.compile(
@@ -54,12 +55,15 @@ ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}  # the items tha
 Block = tuple[str, bool]  # text, and whether a declared article holds it
 
 
-def is_side_part(attributes: str) -> bool:
-    """Whether an element's attributes hide it or name it as a part that is no main text."""
+def is_side_part(attributes: str, in_article: bool = False) -> bool:
+    """Whether an element's attributes hide it or name it as a part that is no main text.
+
+    In an article, what is named a header is the article's own and stays.
+    """
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").strip()
         if name in ("class", "id", "role"):
-            found = any(map(SIDE_PART.fullmatch, value.split()))
+            found = any(SIDE_PART.fullmatch(v) and not (in_article and v.lower().endswith("header")) for v in value.split())
         elif name == "hidden":
             found = value.lower() != "false"
         else:
@@ -69,54 +73,72 @@ def is_side_part(attributes: str) -> bool:
     return False
 
 
-def _ended(name: str, open_tags: list[str]) -> int:
-    """How many elements stay open when ``name`` opens: it can end a list item or a paragraph that has no end tag."""
-    left = len(open_tags)
-    if name in ITEMS:
-        for i in range(left - 1, -1, -1):
-            if open_tags[i] in ITEMS[name]:
-                left = i
-                break
-            if open_tags[i] not in INLINE and open_tags[i] not in ("address", "div", "p"):
-                break
-    if name in ENDS_PARAGRAPH:
-        for i in range(left - 1, -1, -1):
-            if open_tags[i] == "p":
-                return i
-            if open_tags[i] in PARAGRAPH_EDGE:
-                break
-    return 0 if name == "body" and open_tags[-1:] == ["head"] else left
+class OpenTags:
+    """The elements that are open at a place of a page, with the ones that decide what ends next within easy reach."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.at: dict[str, list[int]] = {}  # how deep the open elements of a name are
+        self.walls: list[int] = []  # elements that a list item's end does not reach through
+        self.paragraphs: list[int] = []  # paragraphs, and elements that their end does not reach through
+
+    def open(self, name: str) -> None:
+        depth = len(self.names)
+        self.names.append(name)
+        self.at.setdefault(name, []).append(depth)
+        if name not in INLINE and name not in ("address", "div", "p"):
+            self.walls.append(depth)
+        if name == "p" or name in PARAGRAPH_EDGE:
+            self.paragraphs.append(depth)
+
+    def close(self, depth: int) -> None:
+        """Ends everything from ``depth`` on."""
+        while len(self.names) > depth:
+            self.at[self.names.pop()].pop()
+        for kept in (self.walls, self.paragraphs):
+            while kept and kept[-1] >= depth:
+                kept.pop()
+
+    def left_by(self, name: str, closing: bool) -> int:
+        """How many elements stay open at a tag; an opening one can end a list item or paragraph without end tag."""
+        left = len(self.names)
+        if closing:
+            return self.at[name][-1] if self.at.get(name) else left
+        if name in ITEMS and self.walls and self.names[self.walls[-1]] in ITEMS[name]:
+            left = self.walls[-1]
+        if name in ENDS_PARAGRAPH:
+            inner = next((depth for depth in reversed(self.paragraphs) if depth < left), None)
+            if inner is not None and self.names[inner] == "p":
+                return inner
+        return 0 if name == "body" and self.names[-1:] == ["head"] else left
 
 
 def nesting(tags: list[re.Match], end: int) -> tuple[list[int], set[int]]:
     """How many elements stay open at each tag, and which tags open an element around the page's longest article."""
-    names: list[str] = []
-    places: list[int] = []
-    depths: list[int] = []
-    longest, around = (False, 0), set()
-
-    def close(depth: int, at: int) -> None:
-        nonlocal longest, around
-        for i in range(len(names) - 1, depth - 1, -1):
-            if names[i] in MAIN and (size := (names[i] == "article", at - tags[places[i]].end())) > longest:
-                longest, around = size, set(places[:i])
-        del names[depth:], places[depth:]
-
-    for n, tag in enumerate(tags):
-        name = tag[2].lower()
-        if not tag[1]:
-            depth = _ended(name, names)
-        elif name in names:
-            depth = len(names) - 1 - names[::-1].index(name)
-        else:
-            depth = len(names)
-        close(depth, tag.start())
+    tree, places, depths = OpenTags(), [], []
+    outer: dict[int, int] = {}  # the tag of the element around each one
+    longest, article = (False, 0), None
+    for n, tag in enumerate([*tags, None]):
+        name = tag[2].lower() if tag else ""
+        depth = tree.left_by(name, bool(tag[1])) if tag else 0
+        for i in range(len(places) - 1, depth - 1, -1):
+            if tree.names[i] in MAIN:
+                size = tree.names[i] == "article", (tag.start() if tag else end) - tags[places[i]].end()
+                if size > longest:
+                    longest, article = size, places[i]
+        tree.close(depth)
+        del places[depth:]
         depths.append(depth)
-        if not tag[1] and name not in VOID:
-            names.append(name)
+        if tag and not tag[1] and name not in VOID:
+            if places:
+                outer[n] = places[-1]
+            tree.open(name)
             places.append(n)
-    close(0, end)
-    return depths, around
+    around = set()
+    while article in outer:
+        article = outer[article]
+        around.add(article)
+    return depths[:-1], around
 
 
 def text_blocks(html: str | None) -> list[Block]:
@@ -135,7 +157,7 @@ def text_blocks(html: str | None) -> list[Block]:
         held.clear()
 
     at = 0
-    tags = list(TAG.finditer(html))
+    tags = list(TAG.finditer(html, 0, html.rfind(">") + 1))
     depths, around = nesting(tags, len(html))
     for n, (tag, depth) in enumerate(zip(tags, depths)):
         if cut is None:
@@ -155,7 +177,7 @@ def text_blocks(html: str | None) -> list[Block]:
             continue
         # Inside an article, a header is the article's own.
         side = (name in LEFT_OUT and not (name == "header" and main is not None)) or bool(
-            attributes and name not in MAIN | {"html", "body"} and is_side_part(attributes)
+            attributes and name not in MAIN | {"html", "body"} and is_side_part(attributes, main is not None)
         )
         if cut is None and side and n not in around:
             end_block()
@@ -182,6 +204,9 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
         tail += 1
     shared = {*range(start), *range(len(one) - tail, len(one))}
     a, b = one[start : len(one) - tail], two[start : len(two) - tail]
+    both = {*a} & {*b}
+    kept = [start + i for i, line in enumerate(a) if line in both]
+    a, b = [one[i] for i in kept], [line for line in b if line in both]
     places: dict[str, int] = {}
     for j, line in enumerate(b):
         places[line] = places.get(line, 0) | 1 << j
@@ -198,7 +223,7 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
             i -= 1
         else:
             i, j = i - 1, j - 1
-            shared.add(start + i)
+            shared.add(kept[i])
     return shared
 
 
@@ -215,33 +240,47 @@ def _common(one: str, two: str) -> int:
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages come sorted by host and path; each is compared with the closer of the two beside it."""
-    pages = chain.from_iterable(batch.itertuples(index=False) for batch in batches)
-    before = now = None
+    """Pages come sorted by host and path; each is compared with the nearer of the two paths beside its own."""
+    columns = ["page_id", "url", "text"]
+    before = now = None  # (page, blocks) of the last path and of the current one
+    waiting: list[tuple] = []  # pages of the first path of a host, until another path comes
     texts: list[tuple] = []
 
-    def nearest(page, *others) -> list[Block]:
-        same = [o for o in others if o and o[0].host == page.host and o[0].path != page.path]
-        return max(same, key=lambda o: _common(o[0].path, page.path))[1] if same else []
-
-    for after in chain(((p, text_blocks(p.html)) for p in pages), [None]):
-        if now:
-            page, blocks = now
-            texts.append((page.page_id, page.url, main_text(blocks, nearest(page, before, after))))
-        before, now = now, after
+    def compare(page, blocks: list[Block], *others) -> None:
+        same = [o for o in others if o and o[0].host == page.host]
+        nearest = max(same, key=lambda o: _common(o[0].path, page.path))[1] if same else []
+        texts.append((page.page_id, page.url, main_text(blocks, nearest)))
+
+    for page in chain.from_iterable(batch.itertuples(index=False) for batch in batches):
+        again = now is not None and page.html == now[0].html
+        blocks = now[1] if again else text_blocks(page.html)
+        if now and (page.host, page.path) != (now[0].host, now[0].path):
+            for held in waiting:
+                compare(*held, before, (page, blocks))
+            before, waiting = now, []
+        elif now and before and before[0].host == page.host:
+            # Only the last page of a path waits for the next one; the others have the path before.
+            for held in waiting:
+                compare(*held, before)
+            waiting = []
+        now = page, blocks
+        waiting.append(now)
         if len(texts) >= 1000:
-            yield pd.DataFrame(texts, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
+            yield pd.DataFrame(texts, columns=columns).astype({"page_id": "Int64"})
             texts = []
-    yield pd.DataFrame(texts, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})
+    for held in waiting:
+        compare(*held, before)
+    yield pd.DataFrame(texts, columns=columns).astype({"page_id": "Int64"})
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages``.
 
     A range partition by host and path spreads a large host over many tasks and
-    keeps neighbours together; only there, at the edge of a range, is a page
-    compared with its other neighbour. A null or empty page has an empty text.
-    Pages without a URL, and those alone on their host, keep all their blocks.
+    keeps neighbours together. At the edge of a range a page is compared with the
+    path on its other side, if the range holds one. Pages with equal URLs are compared
+    with another path, not with each other. A null or empty page has an empty text.
+    Pages without a URL, and those of a host with a single path, keep all their blocks.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z]+://", "")
     placed = pages.select(

@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType
 
 from kg_audit.llm.corpus import read, store
 from kg_audit.llm.tokens import encoder, tokenizer_dir
+from kg_audit.session import fresh_path
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
@@ -123,5 +124,8 @@ def read_sequences(shard: BinaryIO, first: int, count: int, size: int = SEQUENCE
 
 
 def training_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents' token sequences in training order."""
-    return training_order(read(spark, tables_dir, "documents"))
+    """Writes all documents' sequences as shards and returns where each lies: its slot, shard and place there."""
+    order = training_order(read(spark, tables_dir, "documents"))
+    write_shards(order, fresh_path(spark, "training-shards"))
+    place = (F.col("slot") % SHARD_SEQUENCES).alias("place")
+    return order.select("slot", "shard", place, "n_tokens")
