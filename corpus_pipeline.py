@@ -31,8 +31,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences."""
-    return packing.piece_digests(docs)
+    """The pieces of all documents in training sequences, with their token ids."""
+    return packing.pack_documents(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
