@@ -23,6 +23,7 @@ DIMENSIONS = ("source", "lang", "topic")
 TEMPERATURE = 0.9  # target share = natural share to this power, rescaled to sum to 1
 TOLERANCE = 0.01  # of each target share
 LEAST_KEPT = 0.9  # of the tokens that the scarcest single source, language or topic allows
+LEAST_SAMPLE = 0.001  # of the same tokens, where the caller's targets allow no more
 MAX_ROUNDS = 200
 SCALE_STEPS = 8
 BYTES_PER_TOKEN = 4
@@ -102,22 +103,29 @@ def fit(tokens: np.ndarray, dimensions: Sequence[tuple[np.ndarray, np.ndarray]],
     return None
 
 
-def keep_rates(tokens: np.ndarray, dimensions: Sequence[tuple[np.ndarray, np.ndarray]], tolerance: float = TOLERANCE) -> tuple[np.ndarray, float]:
+def keep_rates(
+    tokens: np.ndarray, dimensions: Sequence[tuple[np.ndarray, np.ndarray]], tolerance: float = TOLERANCE, strict: bool = False
+) -> tuple[np.ndarray, float]:
     """Each cell's probability in the largest sample that has the target shares, and the tolerance that it keeps.
 
     Targets of two dimensions can contradict each other, as where one source
     holds nearly all texts of a language. They could then be met, if at all,
     only by a sample as small as the few texts that tell the two apart. So the
     tolerance doubles until the sample has ``LEAST_KEPT`` of the tokens that
-    every source, language and topic allows when looked at alone.
+    every source, language and topic allows when looked at alone. With ``strict``
+    the tolerance stays and the sample shrinks instead; a ``ValueError`` tells if
+    even ``LEAST_SAMPLE`` of those tokens cannot have the target shares.
     """
-    while True:
-        most = min(np.min(np.bincount(of, tokens, shares.size) / shares) for of, shares in dimensions)
-        rates = fit(tokens, dimensions, LEAST_KEPT * most, tolerance)
-        if rates is not None:
-            break
-        tolerance *= 2
+    most = min(np.min(np.bincount(of, tokens, shares.size) / shares) for of, shares in dimensions)
     enough, beyond = LEAST_KEPT * most, min(tokens.sum(), most * (1 + tolerance))
+    while (rates := fit(tokens, dimensions, enough, tolerance)) is None:
+        if not strict:
+            tolerance *= 2
+            beyond = min(tokens.sum(), most * (1 + tolerance))
+        elif enough < LEAST_SAMPLE * most:
+            raise ValueError(f"no sample of these texts has all target shares within {tolerance:.0%}: they contradict each other")
+        else:
+            enough, beyond = enough / 2, enough
     for _ in range(SCALE_STEPS):
         middle = (enough + beyond) / 2
         larger = fit(tokens, dimensions, middle, tolerance)
@@ -134,7 +142,10 @@ def calibrate(
     targets: Mapping[str, Mapping[str, float]] | None = None,
     temperature: float = TEMPERATURE,
 ) -> pd.DataFrame:
-    """``cells`` (dimensions, tokens) with the ``probability`` of each; a cell whose target share is zero has none."""
+    """``cells`` (dimensions, tokens) with the ``probability`` of each; a cell whose target share is zero has none.
+
+    Given ``targets`` are met within ``TOLERANCE``, by a small sample if need be, or refused.
+    """
     cells = cells.assign(probability=0.0)
     left = cells[cells["tokens"] > 0]
     while len(left):
@@ -145,7 +156,7 @@ def calibrate(
             fitted.append((of, shares))
             wanted &= shares[of] > 0
         if wanted.all():
-            cells.loc[left.index, "probability"] = keep_rates(left["tokens"].to_numpy(), fitted)[0]
+            cells.loc[left.index, "probability"] = keep_rates(left["tokens"].to_numpy(), fitted, strict=bool(targets))[0]
             break
         left = left[wanted]
     return cells
@@ -161,7 +172,7 @@ def sampling_rates(
     """(row, topic, tokens, probability, selected) for every row of ``docs``; ``row`` holds its columns.
 
     The sample is the largest that has the target shares (see ``keep_rates``),
-    and no document is repeated. A null source or language
+    and no document is repeated. ``achieved_shares`` reads what it comes to. A null source or language
     is a value of its own. Null and empty texts weigh nothing and are not
     selected. Whether a document is selected depends on its id and text only.
     """
@@ -188,6 +199,17 @@ def sampling_rates(
     )
 
 
+def achieved_shares(rates: DataFrame, dimension: str) -> DataFrame:
+    """(value, share): each value's share of the tokens expected in a sample by ``sampling_rates``.
+
+    ``dimension`` is a column of the rows, or "topic".
+    """
+    value = F.col("topic") if dimension == "topic" else F.col(f"row.{dimension}")
+    sums = rates.groupBy(value.alias("value")).agg(F.sum(F.col("tokens") * F.col("probability")).alias("expected"))
+    total = rates.agg(F.sum(F.col("tokens") * F.col("probability"))).scalar()
+    return sums.select("value", (F.col("expected") / total).alias("share"))
+
+
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling probability and selection of every document."""
     return sampling_rates(read(spark, tables_dir, "documents")).select(
