@@ -51,12 +51,11 @@ def keyword_bitmaps(keywords: DataFrame, wanted: DataFrame) -> DataFrame:
     ``keywords`` holds ``(entity, kw)`` rows; an item's number is that in its id.
     """
     number = F.substring("entity", 2, 20).cast("long")
-    lower = keywords.select(F.lower("kw").alias("keyword"), number.alias("number"))
-    named = lower.join(wanted, "keyword", "left_semi")
-    # All items are only needed if some search excludes without asking for anything.
-    everything = lower.select(F.lit(ANY).alias("keyword"), "number").join(wanted, "keyword", "left_semi")
+    # All items are only kept if some search excludes without asking for anything.
+    borne = F.explode(F.array(F.lower("kw"), F.lit(ANY))).alias("keyword")
     return (
-        named.unionByName(everything)
+        keywords.select(borne, number.alias("number"))
+        .join(wanted, "keyword", "left_semi")
         .groupBy("keyword", F.bitmap_bucket_number("number").alias("range"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("items"))
     )
