@@ -1,6 +1,6 @@
 """Main text of web pages, by comparing each page with its nearest neighbour on the same host.
 
-Pages are sorted by host and path, so pages of one template lie side by side. The
+Paths are sorted within their host, so pages of one template lie side by side. The
 text lines of two neighbours are aligned by their longest common subsequence,
 and what both share outside a declared article is template text and goes.
 Elements that never hold main text (menus, forms, scripts, comments and so on)
@@ -11,15 +11,15 @@ repeats it, so a syndicated story is kept on every page that carries it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Sequence
 from html import unescape
-from itertools import chain
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from kg_audit.llm.corpus import read
+from kg_audit.llm.corpus import read, store
 
 LEFT_OUT = frozenset(
     "nav header footer aside form script style noscript template iframe object svg button select textarea head dialog menu".split()
@@ -190,7 +190,7 @@ def text_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
-def shared_lines(one: list[str], two: list[str]) -> set[int]:
+def shared_lines(one: Sequence[Hashable], two: Sequence[Hashable]) -> set[int]:
     """Positions in ``one`` of a longest common subsequence with ``two``.
 
     Equal ends are matched directly. For the rest, one integer per line of
@@ -207,7 +207,7 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
     both = {*a} & {*b}
     kept = [start + i for i, line in enumerate(a) if line in both]
     a, b = [one[i] for i in kept], [line for line in b if line in both]
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for j, line in enumerate(b):
         places[line] = places.get(line, 0) | 1 << j
     full = (1 << len(b)) - 1
@@ -227,60 +227,70 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
     return shared
 
 
-def main_text(blocks: list[Block], neighbour: list[Block]) -> str:
-    """The page's blocks without those outside its article that its neighbour shares."""
+def outline(blocks: list[Block]) -> list[int]:
+    """A signed 64-bit hash of every line outside the page's article."""
+    return [xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63) for text, declared in blocks if not declared]
+
+
+def main_text(blocks: list[Block], neighbour: list[int]) -> str:
+    """The page's blocks without those outside its article that are in the neighbour's ``outline`` too."""
     outside = [i for i, (_, declared) in enumerate(blocks) if not declared]
-    shared = shared_lines([blocks[i][0] for i in outside], [text for text, declared in neighbour if not declared])
-    left_out = {outside[i] for i in shared}
+    left_out = {outside[i] for i in shared_lines(outline(blocks), neighbour)}
     return "\n\n".join(text for i, (text, _) in enumerate(blocks) if i not in left_out)
 
 
-def _common(one: str, two: str) -> int:
-    return next((i for i, (a, b) in enumerate(zip(one, two)) if a != b), min(len(one), len(two)))
+def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.drop(columns="html").assign(lines=[outline(text_blocks(html)) for html in batch["html"]])
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages come sorted by host and path; each is compared with the nearer of the two paths beside its own."""
-    columns = ["page_id", "url", "text"]
-    before = now = None  # (page, blocks) of the last path and of the current one
-    waiting: list[tuple] = []  # pages of the first path of a host, until another path comes
-    texts: list[tuple] = []
-
-    def compare(page, blocks: list[Block], *others) -> None:
-        same = [o for o in others if o and o[0].host == page.host]
-        nearest = max(same, key=lambda o: _common(o[0].path, page.path))[1] if same else []
-        texts.append((page.page_id, page.url, main_text(blocks, nearest)))
-
-    for page in chain.from_iterable(batch.itertuples(index=False) for batch in batches):
-        again = now is not None and page.html == now[0].html
-        blocks = now[1] if again else text_blocks(page.html)
-        if now and (page.host, page.path) != (now[0].host, now[0].path):
-            for held in waiting:
-                compare(*held, before, (page, blocks))
-            before, waiting = now, []
-        elif now and before and before[0].host == page.host:
-            # Only the last page of a path waits for the next one; the others have the path before.
-            for held in waiting:
-                compare(*held, before)
-            waiting = []
-        now = page, blocks
-        waiting.append(now)
-        if len(texts) >= 1000:
-            yield pd.DataFrame(texts, columns=columns).astype({"page_id": "Int64"})
-            texts = []
-    for held in waiting:
-        compare(*held, before)
-    yield pd.DataFrame(texts, columns=columns).astype({"page_id": "Int64"})
+    for batch in batches:
+        neighbours = ([] if lines is None else lines.tolist() for lines in batch["lines"])
+        texts = [main_text(text_blocks(html), lines) for html, lines in zip(batch["html"], neighbours)]
+        yield batch[["page_id", "url"]].assign(text=texts).astype({"page_id": "Int64"})
+
+
+def _first_difference(one: Column, two: Column) -> Column:
+    """The place of the first letter in which two different texts differ."""
+    return F.array_position(F.zip_with(F.split(one, ""), F.split(two, ""), lambda a, b: a.eqNullSafe(b)), False)
+
+
+def nearest_outlines(outlines: DataFrame) -> DataFrame:
+    """(host, path, lines): for each path, the outline of the path beside it on the host that begins most alike.
+
+    ``outlines (host, path, page_id, lines)`` has a row per page; of pages with one path, that
+    with the smallest id stands for it. Paths are stored in sorted ranges; the first and last of
+    each range meet those of the ranges beside it, so the result doesn't depend on where ranges end.
+    """
+    one_each = outlines.groupBy("host", "path").agg(F.min(F.struct("page_id", "lines"))["lines"].alias("lines"))
+    ranges = one_each.repartitionByRange("host", "path").withColumn("part", F.spark_partition_id())
+    ranges = store(ranges, "page-outlines")
+    this = F.struct("host", "path", "lines")
+    parts = Window.orderBy("part")  # one row per range
+    edges = ranges.groupBy("part").agg(F.min(this).alias("first"), F.max(this).alias("last"))
+    edges = edges.select("part", F.lag("last").over(parts).alias("earlier"), F.lead("first").over(parts).alias("later"))
+    order = Window.partitionBy("part").orderBy("host", "path")
+    beside = ranges.select("part", "host", "path", F.lag(this).over(order).alias("before"), F.lead(this).over(order).alias("after"))
+    beside = beside.join(edges, "part")
+
+    def on_host(inside: str, outside: str) -> Column:
+        other = F.coalesce(inside, outside)
+        return F.when(other["host"] == F.col("host"), other)
+
+    found = beside.select("host", "path", on_host("before", "earlier").alias("before"), on_host("after", "later").alias("after"))
+    later_is_nearer = _first_difference(F.col("path"), F.col("after.path")) > _first_difference(F.col("path"), F.col("before.path"))
+    nearest = F.when(later_is_nearer, F.col("after")).otherwise(F.coalesce("before", "after"))
+    return found.select("host", "path", nearest["lines"].alias("lines"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages``.
 
-    A range partition by host and path spreads a large host over many tasks and
-    keeps neighbours together. At the edge of a range a page is compared with the
-    path on its other side, if the range holds one. Pages with equal URLs are compared
-    with another path, not with each other. A null or empty page has an empty text.
-    Pages without a URL, and those of a host with a single path, keep all their blocks.
+    Pages are read twice: first for the hashes of their lines, which are small enough to
+    be sorted by host and path and handed to the page beside, then for their text. Pages
+    with equal URLs are compared with another path, not with each other. A null or empty
+    page has an empty text. Pages of a host with a single path keep all their blocks.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z]+://", "")
     placed = pages.select(
@@ -290,10 +300,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
         F.lower(F.substring_index(address, "/", 1)).alias("host"),
         F.regexp_replace(address, "^[^/]*", "").alias("path"),
     )
-    order = ["host", "path", "page_id"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        _extract, "page_id long, url string, text string"
+    outlines = placed.select("host", "path", "page_id", "html").mapInPandas(
+        _outlines, "host string, path string, page_id long, lines array<long>"
     )
+    compared = placed.join(nearest_outlines(outlines), ["host", "path"], "left")
+    return compared.select("page_id", "url", "html", "lines").mapInPandas(_extract, "page_id long, url string, text string")
 
 
 def pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,7 +178,7 @@ def test_pages_lose_what_neighbours_share(spark):
 def test_text_outside_an_article_is_compared_too():
     page = pages.text_blocks("<p>Top</p><div>The story</div><article>Top</article><p>End</p>")
     other = pages.text_blocks("<p>Top</p><div>Another</div><article>The story</article><p>End</p>")
-    assert pages.main_text(page, other) == "The story\n\nTop"
+    assert pages.main_text(page, pages.outline(other)) == "The story\n\nTop"
 
 
 @pytest.mark.parametrize(

@@ -50,6 +50,22 @@ def test_pages_with_equal_urls_all_lose_the_menu(spark, first):
     assert {r["page_id"]: r["text"] for r in found} == {0: "Story 0", 1: "Story 1", 2: "Story 2", 9: "Other"}
 
 
+def test_page_text_does_not_depend_on_partitions(spark):
+    rows = [(2 * i + j, f"http://host{i}/{j}", f"<p>Menu {i}</p><p>Story {i} {j}</p>") for i in range(40) for j in range(2)]
+    rows += [(100 + i, "http://busy/same", "<p>Menu</p><p>Copy</p>") for i in range(30)] + [(200, "http://busy/other", "<p>Menu</p><p>End</p>")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    expected = {2 * i + j: f"Story {i} {j}" for i in range(40) for j in range(2)} | {100 + i: "Copy" for i in range(30)} | {200: "End"}
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (1, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert {r["page_id"]: r["text"] for r in pages.extract_text(df.repartition(partitions)).collect()} == expected
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     draw = np.random.default_rng(5)
