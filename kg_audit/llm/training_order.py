@@ -15,10 +15,11 @@ from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BinaryType, LongType
 
 from kg_audit.llm.corpus import read, store
 from kg_audit.llm.tokens import encoder, tokenizer_dir
@@ -55,6 +56,18 @@ def slots(numbers: np.ndarray, n: int, key: int = KEY) -> np.ndarray:
     return found.astype(np.int64)
 
 
+@F.pandas_udf(BinaryType())
+def compressed(ids: pd.Series) -> pd.Series:
+    """Each sequence on its own, smaller than the shuffle's own compression makes it."""
+    return ids.map(zstandard.ZstdCompressor().compress)
+
+
+@F.pandas_udf(BinaryType())
+def decompressed(ids: pd.Series) -> pd.Series:
+    """What ``compressed`` was given."""
+    return ids.map(zstandard.ZstdDecompressor().decompress)
+
+
 def _sequences(folder: str, size: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, encode, at = TaskContext.get().partitionId(), encoder(folder).ids, 0
@@ -101,9 +114,12 @@ def training_order(
 
     placed = sequences.join(offsets, "part").withColumn("slot", slot(F.col("first") + F.col("at")))
     shard = F.floor(F.col("slot") / shard_sequences).cast("int").alias("shard")
-    return (
-        placed.select("slot", shard, "n_tokens", "ids").repartitionByRange("shard").sortWithinPartitions("shard", "slot")
-    )
+    placed = placed.select("slot", shard, "n_tokens", compressed("ids").alias("ids"))
+    # The slots are known to be 0 to n - 1, so the ranges need no sample.
+    shards = max(1, -(-n // shard_sequences))
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = placed.repartitionById(tasks, F.floor(F.col("shard") * F.lit(tasks) / shards).cast("int"))
+    return ranged.withColumn("ids", decompressed("ids")).sortWithinPartitions("shard", "slot")
 
 
 def write_shards(order: DataFrame, path: str) -> None:

@@ -87,9 +87,9 @@ def test_pipeline_ends_in_token_ids_of_what_it_kept(spark, tables):
 
 
 def test_training_order_writes_the_shards_it_names(spark, tables):
-    before = set(os.listdir(os.path.join(spark.conf.get("spark.checkpoint.dir"), "kg-audit")))
-    rows = training_order.training_order_job(spark, tables).collect()
     folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), "kg-audit")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    rows = training_order.training_order_job(spark, tables).collect()
     (shards,) = (name for name in set(os.listdir(folder)) - before if name.startswith("training-shards"))
     order = {r["slot"]: r for r in training_order.training_order(spark.read.parquet(f"{tables}/documents.parquet")).collect()}
     for r in rows:
