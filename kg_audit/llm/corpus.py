@@ -17,14 +17,15 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, effort: int = 3) -> DataFrame:
     """Write ``df`` once into the shared folder and return the stored rows.
 
     Later steps start from the files, so a lost executor costs a re-read, and a
-    result that several steps need is computed once.
+    result that several steps need is computed once. ``effort`` is the level of the
+    zstd compression: for large tables, more of it saves disk for some time.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", effort).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -102,7 +102,7 @@ def training_order(
     ranged and sorted by them, every shard in one task.
     """
     cut = docs.select("text").mapInPandas(_sequences(folder or tokenizer_dir(), size), SEQUENCES)
-    sequences = store(cut, "token-sequences")
+    sequences = store(cut, "token-sequences", effort=9)
     parts = sequences.groupBy("part").count()  # one row per task that cut sequences
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = store(parts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")), "sequence-offsets")
