@@ -61,3 +61,17 @@ def test_one_shared_name_brings_few_items_together(spark):
     ranked = spark.createDataFrame(ranked, "item string, name string, n_names long, needed long, n_common long, place int")
     assert lookalikes.by_two_names(ranked).count() == 15
     assert lookalikes.by_one_name(ranked).count() == 0
+
+
+def test_prefixes_match_all_comparisons(spark):
+    draw = random.Random(5)
+    texts = [[("en", "de")[draw.randrange(2)], "".join(draw.choices("abé", k=draw.randint(1, 6)))] for _ in range(400)]
+    terms = [(i, i % 50, f"Q{i % 50}", "item", lang, "label", text, None, 0.5) for i, (lang, text) in enumerate(texts[:300])]
+    probes = [(i, text[: draw.randint(1, 4)], lang, None) for i, (lang, text) in enumerate(texts[200:])]
+    found = search.term_lookup(spark.createDataFrame(probes, SEARCH_PROBES), spark.createDataFrame(terms, TERMS))
+    for probe, kind, entity, text in found.collect():
+        _, key, lang, _ = probes[probe]
+        near = [(t[6] != key, t[1], t[6], t[2]) for t in terms if t[4] == lang and t[6].startswith(key)]
+        longer, _, name, item = min(near, default=(None,) * 4)
+        assert (kind, entity, text) == ({None: None, True: "prefix", False: "exact"}[longer], item, name)
+    assert "Generate explode" not in plan(found)
