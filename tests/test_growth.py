@@ -75,3 +75,10 @@ def test_prefixes_match_all_comparisons(spark):
         longer, _, name, item = min(near, default=(None,) * 4)
         assert (kind, entity, text) == ({None: None, True: "prefix", False: "exact"}[longer], item, name)
     assert "Generate explode" not in plan(found)
+
+
+def test_shortened_names_are_sent_as_hashes(spark):
+    names = spark.createDataFrame([("en", "ab")], "by string, name string")
+    found = misspellings.shortened(names, "name", "by")
+    assert dict(found.dtypes)["rest"] == "bigint"
+    assert found.select("rest").distinct().count() == 3
