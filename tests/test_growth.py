@@ -77,6 +77,11 @@ def test_prefixes_match_all_comparisons(spark):
     assert "Generate explode" not in plan(found)
 
 
+def test_names_are_not_gathered_by_language(spark, no_broadcast):
+    searched = spark.createDataFrame([("en", "o")], "ui_language string, key string")
+    assert "SortMergeJoin" not in plan(search.searched_names(graph_of(spark).terms, searched))
+
+
 def test_shortened_names_are_sent_as_hashes(spark):
     names = spark.createDataFrame([("en", "ab")], "by string, name string")
     found = misspellings.shortened(names, "name", "by")
