@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kg_audit.functions.text import entity_id
 from kg_audit.operators.aggregates import collect_values, concat_unique_ordered, nest_records
 from kg_audit.operators.graph import (
+    class_claims,
     instances_of,
     item_terms,
     property_values,
@@ -70,7 +71,7 @@ def members_with_labels(graph: Graph, class_id: str = TAXON_CLASS, language: str
 
 def class_terms(graph: Graph, class_id: str = TAXON_CLASS) -> DataFrame:
     """All item terms of the members of one class, each term row once."""
-    members = instances_of(graph.statements, class_id).select(F.col("entity").alias("term_full_entity_id"))
+    members = class_claims(graph.statements, class_id).select(F.col("entity").alias("term_full_entity_id"))
     terms = graph.terms.filter(F.col("term_entity_type") == "item")
     return terms.join(members, "term_full_entity_id", "left_semi").select(*terms.columns)
 

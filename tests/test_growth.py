@@ -87,3 +87,7 @@ def test_shortened_names_are_sent_as_hashes(spark):
     found = misspellings.shortened(names, "name", "by")
     assert dict(found.dtypes)["rest"] == "bigint"
     assert found.select("rest").distinct().count() == 3
+
+
+def test_joins_on_items_with_many_terms_can_be_split(spark, no_broadcast):
+    assert "Aggregate" not in plan(statements.class_terms(graph_of(spark)))
