@@ -207,8 +207,9 @@ def field_rates(flags: DataFrame) -> DataFrame:
 def language_field_rates(graph: Graph, class_id: str = COMMONS_CLASS) -> DataFrame:
     """``field_rates`` for every language in which a class member has a term.
 
-    Terms are reduced to one row of flags per language and member, then to one
-    row per language; the two statement fields are the same in all languages.
+    Terms are reduced to one row of flags per language and item before they meet
+    the members, so an item with very many terms weighs no more than others, then
+    to one row per language; the two statement fields are the same in all languages.
     """
     members = instances_of(graph.statements, class_id)
     filled = F.coalesce(F.col("term_text") != "", F.lit(False))
@@ -216,9 +217,9 @@ def language_field_rates(graph: Graph, class_id: str = COMMONS_CLASS) -> DataFra
     per_member = (
         graph.terms.filter(F.col("term_entity_type") == "item")
         .select(F.col("term_full_entity_id").alias("entity"), F.col("term_language").alias("language"), "term_type", filled.alias("filled"))
-        .join(members, "entity", "left_semi")
         .groupBy("language", "entity")
         .agg(*[F.bool_or((F.col("term_type") == kind) & F.col("filled")).alias(flag) for kind, flag in kinds.items()])
+        .join(members, "entity", "left_semi")
     )
     whole = member_flags(graph, class_id).agg(
         F.struct(

@@ -91,3 +91,8 @@ def test_shortened_names_are_sent_as_hashes(spark):
 
 def test_joins_on_items_with_many_terms_can_be_split(spark, no_broadcast):
     assert "Aggregate" not in plan(statements.class_terms(graph_of(spark)))
+
+
+def test_flags_of_items_go_before_members_are_looked_up(spark, no_broadcast):
+    rates = plan(commons.language_field_rates(graph_of(spark)), "optimizedPlan")
+    assert rates.index("Join LeftSemi") < rates.index("max(")
