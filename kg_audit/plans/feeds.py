@@ -45,9 +45,14 @@ def feed_membership(alias_feed_raw: DataFrame, tcn_feed_raw: DataFrame) -> DataF
 
 
 def feed_entity_terms(alias_feed_raw: DataFrame, tcn_feed_raw: DataFrame, terms: DataFrame) -> DataFrame:
-    """Entities of either feed left-joined with their English item terms."""
+    """Entities of either feed left-joined with their English item terms.
+
+    The entities are stored first: adaptive execution splits a join on an entity
+    with very many terms only if neither side is aggregated in the same stage.
+    """
+    spark = terms.sparkSession
     keys = feed_entities(alias_feed_raw).unionByName(feed_entities(tcn_feed_raw)).distinct()
-    return join_terms(keys, terms)
+    return join_terms(materialize(spark, keys, fresh_path(spark, "feed-entities")), terms)
 
 
 def facet_counts(tcn_feed_raw: DataFrame, alias_feed_raw: DataFrame, terms: DataFrame, language: str = "en") -> DataFrame:

@@ -93,6 +93,14 @@ def test_joins_on_items_with_many_terms_can_be_split(spark, no_broadcast):
     assert "Aggregate" not in plan(statements.class_terms(graph_of(spark)))
 
 
+def test_joins_on_feed_entities_with_many_terms_can_be_split(spark, no_broadcast):
+    graph = graph_of(spark)
+    feed = spark.createDataFrame([("Q1", "one"), ("Q1", "uno")], TCN_FEED)
+    found = feeds.feed_entity_terms(spark.createDataFrame([("Q2", "two")], ALIAS_FEED), feed, graph.terms)
+    assert "Aggregate" not in plan(found)
+    assert found.count() == 4
+
+
 def test_flags_of_items_go_before_members_are_looked_up(spark, no_broadcast):
     rates = plan(commons.language_field_rates(graph_of(spark)), "optimizedPlan")
     assert rates.index("Join LeftSemi") < rates.index("max(")
