@@ -36,7 +36,7 @@ def language_gap_pairs(graph: Graph, class_id: str = TAXON_CLASS) -> DataFrame:
     spark = graph.terms.sparkSession
     members = instances_of(graph.statements, class_id)
     place = F.struct("language", "field")
-    facts = materialize(spark, language_facts(graph, members).distinct(), fresh_path(spark, "language-facts"))
+    facts = materialize(spark, language_facts(graph, members), fresh_path(spark, "language-facts"))
     present = facts.filter("field IS NOT NULL").groupBy("entity").agg(F.array_sort(F.collect_set(place)).alias("held"))
     sets = materialize(spark, present.groupBy("held").agg(F.count("*").alias("n")), fresh_path(spark, "field-sets"))
     single = sets.select(F.explode("held").alias("gap"), "n").groupBy("gap").agg(F.sum("n").alias("present"))

@@ -123,7 +123,10 @@ def approx_label_language_coverage(graph: Graph, rsd: float = APPROX_RSD) -> Dat
 
 
 def language_facts(graph: Graph, members: DataFrame) -> DataFrame:
-    """``(entity, language, field)`` of the members' terms and common names; the field is null for an empty text."""
+    """Distinct ``(entity, language, field)`` of the members' terms and common names; the field is null for an empty text.
+
+    Repeats go before the members are looked up, so an item with very many terms weighs no more than others.
+    """
     field_of = F.when(F.col("term_type") == "label", F.lit("label")).when(
         F.col("term_type") == "description", F.lit("description")
     ).when(F.col("term_type") == "alias", F.lit("alias(es)"))
@@ -139,7 +142,7 @@ def language_facts(graph: Graph, members: DataFrame) -> DataFrame:
         "language",
         F.when(F.col("value").isNotNull(), F.lit("taxon common name(s)")).alias("field"),
     )
-    return term_langs.unionByName(names).join(members, "entity", "left_semi")
+    return term_langs.unionByName(names).distinct().join(members, "entity", "left_semi")
 
 
 def field_grid(facts: DataFrame) -> DataFrame:
@@ -151,20 +154,14 @@ def field_grid(facts: DataFrame) -> DataFrame:
 def language_field_completeness(graph: Graph, class_id: str = TAXON_CLASS) -> DataFrame:
     """``(language, field, present, total, share)`` for every language seen among class members."""
     members = instances_of(graph.statements, class_id)
-    facts = language_facts(graph, members)
-    present = (
-        facts.filter(F.col("field").isNotNull())
-        .distinct()
-        .groupBy("language", "field")
-        .agg(F.count(F.lit(1)).alias("present"))
-    )
+    # A term without a language shows no field in any.
+    held = F.when(F.col("language").isNotNull(), F.col("field"))
+    counts = [F.struct(F.lit(n).alias("field"), F.count_if(held == n).alias("present")) for _, n in LANGUAGE_FIELDS]
+    present = language_facts(graph, members).groupBy("language").agg(F.array(*counts).alias("fields"))
     total = members.agg(F.count(F.lit(1))).scalar()
-    return field_grid(facts).join(present, ["language", "field"], "left").select(
-        "language",
-        "field",
-        F.coalesce(F.col("present"), F.lit(0)).cast("long").alias("present"),
-        total.cast("long").alias("total"),
-    ).withColumn("share", share(F.col("present"), F.col("total")))
+    return present.select("language", F.inline("fields")).withColumn("total", total.cast("long")).withColumn(
+        "share", share(F.col("present"), F.col("total"))
+    )
 
 
 def percent_labelled(terms: DataFrame, digits: Sequence[int] = (1, 2, 3)) -> DataFrame:

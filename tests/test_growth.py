@@ -101,6 +101,12 @@ def test_joins_on_feed_entities_with_many_terms_can_be_split(spark, no_broadcast
     assert found.count() == 4
 
 
+def test_repeated_terms_go_before_members_are_looked_up(spark, no_broadcast):
+    graph = graph_of(spark)
+    facts = languages.language_facts(graph, instances_of(graph.statements, "Q16521"))
+    assert [tuple(r) for r in facts.collect()] == [("Q1", "en", "label")]
+
+
 def test_flags_of_items_go_before_members_are_looked_up(spark, no_broadcast):
     rates = plan(commons.language_field_rates(graph_of(spark)), "optimizedPlan")
     assert rates.index("Join LeftSemi") < rates.index("max(")
