@@ -11,7 +11,7 @@ each piece always stays, since only later occurrences are marked.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ from kg_audit.llm.corpus import BLANKS, free_name, read, row_key, store
 
 WINDOW_LINES = 3
 REACH = 3  # a piece ends after a word whose hash is the smallest among so many words on either side
+PORTION = 1 << 19  # characters cut at once: many short texts, yet little memory
 ENDS = (BLANKS + ".").encode()
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that the order of a window's pieces counts
 IS_BLANK = np.isin(np.arange(256), list(BLANKS.encode()))
@@ -31,79 +32,96 @@ LETTERS = np.where(IS_BLANK, 0, np.random.default_rng(11).integers(1, 1 << 63, 2
 CLEANED = StructType().add("text", StringType()).add("n_lines", IntegerType())
 
 
-def text_pieces(text: str | None) -> tuple[list[bytes], np.ndarray]:
-    """The pieces of ``text`` and the line of each; joined, they give the text again.
+def text_pieces(*texts: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The pieces of ``texts``, the line of each, and the number of each text's first piece.
 
-    Only words of the same line decide where it is divided, so equal lines have equal pieces.
+    Joined, a text's pieces give it again. Only words of the same line decide where it
+    is divided, so equal lines have equal pieces. Short texts are cut together, which
+    finds the same pieces as one by one: a line feed stands between them, so that no
+    line reaches into the next text.
     """
-    data = (text or "").encode()
+    encoded = [(text or "").encode() for text in texts]
+    data = b"\n".join(encoded)
     letters = np.frombuffer(data, np.uint8)
     if not letters.size:
-        return [], np.empty(0, np.int64)
+        return [], np.empty(0, np.int64), np.zeros(len(texts), np.int64)
     ends = letters == ord("\n")
     ends[1:] |= (letters[1:] == ord(" ")) & (letters[:-1] == ord("."))
-    line_ends = np.flatnonzero(ends) + 1
+    line_ends = np.flatnonzero(ends)
     blank = IS_BLANK[letters]
     words = np.flatnonzero(~blank & np.append(True, blank[:-1]))
-    cuts = line_ends
     if words.size > 2 * REACH + 1:
         word = np.add.reduceat(LETTERS[letters], words)
         pair = (word[1:] * MIX + word[:-1]) * MIX  # with the word before, so that common words don't decide alone
         pair = (pair ^ pair >> np.uint64(32)) * MIX
-        least = np.lib.stride_tricks.sliding_window_view(pair, 2 * REACH + 1).min(axis=1)
-        at = np.flatnonzero(pair[REACH:-REACH] == least) + REACH + 1
-        line = np.searchsorted(line_ends, words, "right")
-        cuts = np.union1d(cuts, words[at[line[at - REACH - 1] == line[at + REACH]] + 1])
-    starts = np.append(0, cuts[cuts < letters.size])
-    stops = [*starts[1:].tolist(), letters.size]
-    return [data[a:b] for a, b in zip(starts.tolist(), stops)], np.searchsorted(line_ends, starts, "right")
-
-
-def text_windows(text: str | None) -> tuple[list[int], list[int]]:
-    """Hash and position of every piece of ``text`` that holds a word, without its end."""
-    worded = [(bare, i) for i, piece in enumerate(text_pieces(text)[0]) if (bare := piece.strip(ENDS))]
-    return [xxh64_intdigest(bare) for bare, _ in worded], [i for _, i in worded]
+        middle = pair[REACH:-REACH]
+        least = middle.copy()
+        for k in range(2 * REACH + 1):
+            np.minimum(least, pair[k : k + least.size], out=least)
+        at = np.flatnonzero(middle == least) + REACH + 1
+        first_line, last_line = (np.searchsorted(line_ends, words[at + k]) for k in (-REACH - 1, REACH))
+        ends[words[at[first_line == last_line] + 1] - 1] = True
+    ends[-1] = True
+    stops = np.flatnonzero(ends) + 1
+    starts = np.append(0, stops[:-1])
+    first = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded[:-1])]))
+    line = np.searchsorted(line_ends, starts)
+    stops[first[1:] - 1] -= 1  # the line feeds between texts belong to none
+    return [data[a:b] for a, b in zip(starts.tolist(), stops.tolist())], line, first
+
+
+def text_windows(*texts: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Of every piece of ``texts`` that holds a word: its hash without its end, its position and its text's number."""
+    pieces, _, first = text_pieces(*texts)
+    bare = [piece.strip(ENDS) for piece in pieces]
+    at = np.flatnonzero(np.fromiter(map(len, bare), np.int64, len(bare)))
+    text = np.searchsorted(first, at, "right") - 1
+    return [xxh64_intdigest(piece) for piece in bare if piece], at - first[text], text
+
+
+def _portions(texts: pd.Series) -> Iterator[pd.Series]:
+    """``texts`` in order, several at once: up to ``PORTION`` characters and one text more, however long."""
+    for _, some in texts.groupby(texts.fillna("").str.len().cumsum() // PORTION):
+        yield some
 
 
 @F.pandas_udf(CLEANED)
 def _without(texts: pd.Series, marked: pd.Series) -> pd.DataFrame:
     """Each text without its marked pieces, and how many lines lost one; rows without marks are null and stay so."""
-    found = []
-    for text, places in zip(texts, marked):
-        if places is None:
-            found.append((None, 0))
-            continue
-        pieces, line = text_pieces(text)
+    cleaned = pd.DataFrame({"text": None, "n_lines": 0}, index=texts.index)
+    for some in _portions(texts[marked.notna()]):
+        pieces, line, first = text_pieces(*some)
+        places = marked[some.index]
         gone = np.zeros(len(pieces), bool)
-        gone[places] = True
-        kept = b"".join(piece for piece, out in zip(pieces, gone) if not out)
-        found.append((kept.decode(), np.unique(line[gone]).size))
-    return pd.DataFrame(found, columns=["text", "n_lines"])
+        gone[np.concatenate(places.to_list()) + np.repeat(first, places.str.len())] = True
+        borders = [*first.tolist(), len(pieces)]
+        kept = [b"".join(compress(pieces[a:b], ~gone[a:b])).decode() for a, b in pairwise(borders)]
+        lines = np.flatnonzero(gone)[np.unique(line[gone], return_index=True)[1]]  # a lost piece of each line
+        cleaned.loc[some.index, "text"] = kept
+        cleaned.loc[some.index, "n_lines"] = np.histogram(lines, borders)[0]
+    return cleaned
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per window: the document's id and hash, the window's hash, its first and last piece."""
+    span = WINDOW_LINES - 1
     for batch in batches:
-        found = [text_windows(t) for t in batch["text"]]
-        counts = np.array([len(at) for _, at in found], np.int64)
-        hashes = np.fromiter(chain.from_iterable(h for h, _ in found), np.uint64, counts.sum())
-        at = np.fromiter(chain.from_iterable(a for _, a in found), np.int32, counts.sum())
-        doc = np.repeat(np.arange(len(batch)), counts)
-        span = WINDOW_LINES - 1
-        whole = np.flatnonzero(doc[span:] == doc[: doc.size - span]) if doc.size > span else np.empty(0, np.int64)
-        mixed = np.zeros(whole.size, np.uint64)
-        for k in range(WINDOW_LINES):
-            mixed = mixed * MIX + hashes[whole + k]
-        of = doc[whole]
-        yield pd.DataFrame(
-            {
-                "id": batch["id"].to_numpy()[of],
-                "hash": batch["hash"].to_numpy()[of],
-                "window": mixed.view(np.int64),
-                "start": at[whole],
-                "end": at[whole + span] if whole.size else at[:0],
-            }
-        )
+        for some in _portions(batch["text"]):
+            hashes, at, text = text_windows(*some)
+            whole = np.flatnonzero(text[span:] == text[: max(0, text.size - span)])
+            hashes, mixed = np.array(hashes, np.uint64), np.zeros(whole.size, np.uint64)
+            for k in range(WINDOW_LINES):
+                mixed = mixed * MIX + hashes[whole + k]
+            of = some.index[text[whole]]
+            yield pd.DataFrame(
+                {
+                    "id": batch["id"].to_numpy()[of],
+                    "hash": batch["hash"].to_numpy()[of],
+                    "window": mixed.view(np.int64),
+                    "start": at[whole].astype(np.int32),
+                    "end": at[whole + span].astype(np.int32),
+                }
+            )
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

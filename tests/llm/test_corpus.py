@@ -77,6 +77,24 @@ def test_a_shared_passage_holds_three_whole_pieces_wherever_it_stands():
     assert missed <= 6
 
 
+def test_short_texts_are_cut_together_as_if_alone(monkeypatch):
+    random = np.random.default_rng(12)
+    texts = [" ".join(random.choice(["a", "b.", "cé", "d", "e.", "\n", "", "f"], random.integers(40))) for _ in range(500)]
+    texts = [None, "", *texts, "ends with a line feed\n", " ", "ends with a stop.", " starts with a blank", None]
+    cut, calls = lines.text_pieces, []
+    monkeypatch.setattr(lines, "text_pieces", lambda *some: calls.append(len(some)) or cut(*some))
+    batch = pd.DataFrame({"id": range(len(texts)), "hash": 0, "text": texts})
+    found = pd.concat(lines._windows(iter([batch])))
+    assert calls == [len(texts)]
+    alone = []
+    for i, text in enumerate(texts):
+        pieces = cut(text)[0]
+        assert b"".join(pieces).decode() == (text or "")
+        at = [k for k, piece in enumerate(pieces) if piece.strip(lines.ENDS)]
+        alone += [(i, a, b) for a, b in zip(at, at[2:])]
+    assert list(zip(found["id"], found["start"], found["end"])) == alone
+
+
 def test_near_duplicates_match_all_comparisons(spark):
     texts = [(i, prose(i % 40, 60 + i // 40)) for i in range(200)] + [(200, None), (201, ""), (None, "")]
     found = simhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
